@@ -190,3 +190,16 @@ def cleaning_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
         "afternoon_cohort_drivers",
     )
 
+
+
+def conflicting_order_ids(raw: DataFrame) -> DataFrame:
+    """Order ids that arrive as two or more different rows, with their row and distinct-row counts.
+
+    Rows are compared on all ten columns with nulls equal; a null id is its own group.
+    """
+    per_row = counted_bookings(raw)
+    return (
+        per_row.groupBy("order_id")
+        .agg(F.sum("copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
+        .filter(F.col("n_distinct_rows") >= 2)
+    )

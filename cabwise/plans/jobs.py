@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import cleaning
+from cabwise.operators import approximate, cleaning, corrections, profiling
+from cabwise.plans import insights as I
 from cabwise.plans import reports as R
-from cabwise.sources.tables import read_bookings
+from cabwise.sources import csv_lines
+from cabwise.sources.tables import read_booking_files, read_booking_updates, read_bookings
 
 
 def trips_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +161,112 @@ def booking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.timestamp_parse_audit(read_bookings(spark, data_dir))
+
+
+def conflicting_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.conflicting_order_ids(read_bookings(spark, data_dir))
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_bookings(spark, data_dir)
+    return profiling.table_shape(raw, cleaning.clean_trips(raw))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_profile(read_bookings(spark, data_dir))
+
+
+def clean_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_profile(trips_from(spark, data_dir))
+
+
+def driver_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.driver_activity_summary(trips_from(spark, data_dir))
+
+
+def top_cancelling_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.top_cancelling_drivers(trips_from(spark, data_dir))
+
+
+def weekday_daypart_airport_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.weekday_daypart_airport_rates(trips_from(spark, data_dir))
+
+
+def airport_cancel_share_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.airport_cancel_share_by_pickup(trips_from(spark, data_dir))
+
+
+def duration_quartiles_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.duration_quartiles_by_daypart(trips_from(spark, data_dir))
+
+
+def airport_requests_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.airport_requests_by_hour(trips_from(spark, data_dir))
+
+
+def daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.daily_cancellations(trips_from(spark, data_dir))
+
+
+def pickup_drop_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.pickup_drop_cancellations(trips_from(spark, data_dir))
+
+
+def ranked_bar_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.ranked_bar_data(trips_from(spark, data_dir))
+
+
+def grouped_bar_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.grouped_bar_data(trips_from(spark, data_dir))
+
+
+def trend_with_mean_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.trend_with_mean_data(trips_from(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_duration_quantiles(trips_from(spark, data_dir))
+
+
+def approx_daily_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_active_drivers(trips_from(spark, data_dir))
+
+
+def approx_top_cancelling_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_cancelling_drivers(trips_from(spark, data_dir))
+
+
+def booking_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.merge_corrections(read_bookings(spark, data_dir), read_booking_updates(spark, data_dir))
+
+
+def corrected_cancellations_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = booking_updates_merge(spark, data_dir).drop("last_update_id")
+    return R.cancellations_by_party(cleaning.clean_trips(merged))
+
+
+def csv_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.parse_export_lines(read_booking_files(spark, data_dir))
+
+
+# The analysts' own question, in the study's SQL form: every order of drivers who
+# ever cancelled an airport trip. ``{trips}`` is bound to the clean trips table.
+CANCELLER_ORDERS_SQL = """
+SELECT order_id, pickup_date, driver_id, cancelled_by
+FROM {trips}
+WHERE driver_id IN (
+    SELECT DISTINCT driver_id FROM {trips}
+    WHERE status = "5" AND drop_loc = "Airport" AND cancelled_by = "driver"
+)
+"""
+
+
+def sql_over_trips(spark: SparkSession, data_dir: str, query: str = CANCELLER_ORDERS_SQL) -> DataFrame:
+    """Run an analyst's SELECT text over the clean trips table, bound as ``{trips}``."""
+    return spark.sql(query, trips=trips_from(spark, data_dir))
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cabwise.plans.suite import report_suite as run
+
+    return run(spark, data_dir)

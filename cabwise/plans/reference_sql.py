@@ -2,7 +2,8 @@
 
 Each ``sql/NAME.sql`` file computes report NAME from a relation ``trips``;
 ``clean_trips.sql`` computes ``trips`` from the raw ``bookings`` table. Files
-that read other raw tables name them directly. :func:`reference_sql` gives the
+that read other raw tables name them directly; ``{trips_over:NAME}`` inside a
+file stands for the cleaning of relation NAME instead of ``bookings``. :func:`reference_sql` gives the
 complete statement over the raw tables. The report SQL is written in the plain
 join and sub-query form, so it checks the fused Spark plans independently.
 """
@@ -33,6 +34,13 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for ``name`` over raw tables registered under their names."""
     body = _strip_comments(_text(name))
+    marker = "{trips_over:"
+    if marker in body:
+        start = body.index(marker)
+        end = body.index("}", start)
+        source = body[start + len(marker) : end]
+        cleaned = _strip_comments(_text("clean_trips")).replace("FROM bookings", f"FROM {source}")
+        return body[:start] + cleaned + body[end + 1 :]
     if name in RAW_ONLY or "trips" not in body.replace("trips.", ""):
         return body
     trips = _strip_comments(_text("clean_trips"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import duckdb
@@ -14,16 +15,21 @@ RAW_TABLES = ("bookings", "booking_files", "booking_updates")
 NAMES = [n for n in available() if n != "trips" and hasattr(jobs, n)]
 
 
-def _norm(row):
-    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), float(f"{v:.6g}") if isinstance(v, float) else v) for v in row)
 
 
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
-def _canon(rows):
-    return sorted((_norm(r) for r in rows), key=_sort_key)
+def assert_same_rows(got, expected):
+    """Equal as multisets of rows; doubles compared to a relative 1e-9."""
+    assert len(got) == len(expected)
+    for g, e in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), (g, e)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -44,4 +50,4 @@ def test_matches_reference_sql(spark, tables, name):
     folder, con = tables
     expected = con.execute(reference_sql(name)).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
-    assert _canon(got) == _canon(expected)
+    assert_same_rows(got, [tuple(r) for r in expected])
