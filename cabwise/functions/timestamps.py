@@ -54,3 +54,21 @@ def part_of_day(hour: Column, cfg: StudyConfig = DEFAULT) -> Column:
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name, e.g. ``Monday``."""
     return F.date_format(ts, "EEEE")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column) -> Column:
+    """A ``timestamp`` instant whose UTC reading is the wall-clock ``timestamp_ntz``.
+
+    Streaming watermarks and windows need instants; this mapping does not depend
+    on the session time zone, so hours stay wall-clock hours.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
+    return F.timestamp_seconds(seconds)
+
+
+def instant_to_wall_clock(ts: Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`."""
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -138,3 +138,25 @@ def trend_with_mean_data(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     return joined.select(
         "pickup_date", F.col("variable").alias("series"), "value", F.col("mean_value").alias("series_mean")
     )
+
+
+def hourly_airport_outcomes(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per clock hour of pickup: airport requests, completed trips and driver cancellations."""
+    hour = F.date_trunc("hour", F.col("pickup_time"))
+    return (
+        trips.filter(P.flag(P.airport(cfg)) & F.col("pickup_time").isNotNull())
+        .groupBy(hour.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(P.flag(P.completed(cfg))).alias("completed"),
+            F.count_if(P.flag(P.cancelled(cfg) & P.by_driver(cfg))).alias("driver_cancellations"),
+        )
+        .select(
+            "window_start",
+            F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
+            "requests",
+            "completed",
+            "driver_cancellations",
+        )
+        .orderBy("window_start")
+    )

@@ -270,3 +270,11 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabwise.plans.suite import report_suite as run
 
     return run(spark, data_dir)
+
+
+def hourly_airport_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.hourly_airport_outcomes(trips_from(spark, data_dir))
+
+
+def current_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.current_corrections(read_booking_updates(spark, data_dir))
