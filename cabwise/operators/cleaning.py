@@ -60,8 +60,8 @@ def quarantine(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     )
 
 
-def derive_trip_columns(valid: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Parse times and derive the trip features of rows that passed validation."""
+def derive_trip_columns(valid: DataFrame, cfg: StudyConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse times and derive the trip features of rows that passed validation; ``keep`` columns pass through."""
     parsed = valid.withColumns(
         {
             "driver_id": missing_to_null(F.col("driver_id"), cfg),
@@ -88,6 +88,7 @@ def derive_trip_columns(valid: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
         part_of_day(hour, cfg).alias("part_of_day"),
         weekday_name(F.col("pickup_ts")).alias("weekday"),
         F.col("pickup_ts").cast("date").alias("pickup_date"),
+        *keep,
     )
 
 
@@ -145,51 +146,30 @@ def timestamp_parse_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
 def cleaning_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """One row: what cleaning removes and keeps, and the headline counts of the study.
 
-    A single grouping of the raw rows (which also yields each row's copy count)
-    feeds one aggregate, so the table is read and shuffled once.
+    One grouping of the raw rows yields each distinct row with its copy count;
+    trip features are derived on those rows, and a single global aggregate
+    counts everything, so the table is read and shuffled once.
     """
     counted = counted_bookings(raw).withColumn("reason", reject_reason(cfg))
-    kept = counted.filter(F.col("reason").isNull()).select(*RAW_COLUMNS)
-    trips = derive_trip_columns(kept, cfg)
-    adc = P.flag(P.adc(cfg))
-    trip_stats = trips.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(P.flag(P.airport(cfg))).alias("airport_drops"),
-        F.count_if(adc).alias("adc"),
-        F.count_if(adc & F.col("driver_id").isNull()).alias("adc_no_driver"),
-        F.count_if(F.col("pickup_time").isNull()).alias("missing_pickup_time"),
-        F.count_if(F.col("travel_distance").isNull()).alias("missing_distance"),
-        F.count_distinct(F.col("driver_id")).alias("known_drivers"),
-        F.count_distinct(F.when(adc, F.col("driver_id"))).alias("all_day_cohort_drivers"),
-        F.count_distinct(
-            F.when(adc & P.flag(P.afternoon(cfg)), F.col("driver_id"))
-        ).alias("afternoon_cohort_drivers"),
-    )
-    raw_stats = counted.agg(
+    rows = derive_trip_columns(counted, cfg, keep=("copies", "reason"))
+    kept = F.col("reason").isNull()
+    adc = kept & P.flag(P.adc(cfg))
+    known = kept & F.col("driver_id").isNotNull()
+    return rows.agg(
         F.sum("copies").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("reason") == CANCELLED_WITH_DROP).alias("removed_cancelled_with_drop"),
         F.count_if(F.col("reason") == COMPLETED_WITH_CANCELLER).alias("removed_completed_with_canceller"),
+        F.count_if(kept).alias("clean_rows"),
+        F.count_if(kept & P.flag(P.airport(cfg))).alias("airport_drops"),
+        F.count_if(adc).alias("adc"),
+        F.count_if(adc & F.col("driver_id").isNull()).alias("adc_no_driver"),
+        F.count_if(kept & F.col("pickup_time").isNull()).alias("missing_pickup_time"),
+        F.count_if(kept & F.col("travel_distance").isNull()).alias("missing_distance"),
+        F.count_distinct(F.when(known, F.col("driver_id"))).alias("known_drivers"),
+        F.count_distinct(F.when(adc, F.col("driver_id"))).alias("all_day_cohort_drivers"),
+        F.count_distinct(F.when(adc & P.flag(P.afternoon(cfg)), F.col("driver_id"))).alias("afternoon_cohort_drivers"),
     )
-    # Both sides are single-row global aggregates; the join key is a constant.
-    key = F.lit(1).alias("_one")
-    joined = raw_stats.select(key, "*").join(trip_stats.select(key, "*"), "_one")
-    return joined.select(
-        "raw_rows",
-        "distinct_rows",
-        "removed_cancelled_with_drop",
-        "removed_completed_with_canceller",
-        "clean_rows",
-        "airport_drops",
-        "adc",
-        "adc_no_driver",
-        "missing_pickup_time",
-        "missing_distance",
-        "known_drivers",
-        "all_day_cohort_drivers",
-        "afternoon_cohort_drivers",
-    )
-
 
 
 def conflicting_order_ids(raw: DataFrame) -> DataFrame:

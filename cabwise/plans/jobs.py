@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import approximate, cleaning, corrections, profiling
+from cabwise.operators import approximate, cleaning, corrections, learning, profiling
 from cabwise.plans import insights as I
 from cabwise.plans import reports as R
 from cabwise.sources import csv_lines
@@ -278,3 +278,11 @@ def hourly_airport_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.current_corrections(read_booking_updates(spark, data_dir))
+
+
+def location_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.location_demand_clusters(trips_from(spark, data_dir))
+
+
+def driver_cancel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.driver_cancel_classifier(trips_from(spark, data_dir))
