@@ -13,11 +13,7 @@ from cabwise.config import DEFAULT, StudyConfig
 
 # Day-first booking time: optional leading spaces, then D-M-YYYY H:M with one- or
 # two-digit day, month, hour and minute. Anything after the minute is ignored.
-DAY_FIRST_PATTERN = r"^\s*(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})"
-
-
-def _field(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, DAY_FIRST_PATTERN, group).try_cast("int")
+DAY_FIRST_PATTERN = r"^\s*(\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2})"
 
 
 def parse_day_first(text: Column) -> Column:
@@ -26,10 +22,26 @@ def parse_day_first(text: Column) -> Column:
     Null when the text does not start with the pattern, names no real calendar
     date, or has an hour outside 0-23 or a minute outside 0-59 (so ``24:00`` is
     null). Zone-free on purpose: durations are wall-clock differences.
+
+    One regular-expression match per value isolates ``D-M-YYYY H:M``; its fields
+    are then cut out with plain substring functions.
     """
-    return F.try_make_timestamp_ntz(
-        _field(text, 3), _field(text, 2), _field(text, 1), _field(text, 4), _field(text, 5), F.lit(0)
-    )
+    core = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
+    matched = core != F.lit("")
+
+    def number(part: Column) -> Column:
+        # The pattern guarantees one to four digits, so the cast cannot fail; text
+        # that did not match never reaches it.
+        return F.when(matched, part).cast("int")
+
+    date_part = F.substring_index(core, " ", 1)
+    time_part = F.substring_index(core, " ", -1)
+    day = number(F.substring_index(date_part, "-", 1))
+    month = number(F.substring_index(F.substring_index(date_part, "-", 2), "-", -1))
+    year = number(F.substring_index(date_part, "-", -1))
+    hour = number(F.substring_index(time_part, ":", 1))
+    minute = number(F.substring_index(time_part, ":", -1))
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 
 
 def duration_seconds(start: Column, end: Column) -> Column:
