@@ -3,9 +3,8 @@
 A profile is one aggregate over a long ``(column, value)`` view of the table, so
 every column is profiled in the same pass. Quartiles interpolate linearly
 between order statistics at position ``1 + (n - 1) p`` (1, 2, 3, 4 gives 1.75,
-2.5, 3.25), which is Spark's exact ``percentile``. Its buffer holds each distinct
-value of a column once, so it is sized by distinct values, not rows; columns such
-as times, durations and distances have a bounded domain.
+2.5, 3.25); they come from :func:`exact_quantiles`, which never gathers a
+column's values in one task, so a unique column such as an id profiles at any size.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabwise.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -58,11 +59,18 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("missing")).alias("n_missing"),
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), QUARTILES).alias("quartiles"),
         # Integral values (and times and dates) are summed exactly; doubles use avg.
         F.coalesce(F.sum("exact").cast("double") / F.count("exact"), F.avg("value")).alias("mean"),
         F.max("value").alias("max"),
     )
+    quartiles = (
+        exact_quantiles(long.select("position", "value"), "position", "value", QUARTILES)
+        .groupBy("position")
+        .pivot("p", QUARTILES)
+        .agg(F.first("quantile"))
+    )
+    quartiles = quartiles.select("position", F.array(*[F.col(f"`{q}`") for q in QUARTILES]).alias("quartiles"))
+    stats = stats.join(quartiles, "position", "left")
     names = df.sparkSession.createDataFrame(
         [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)],
         "position int, column_name string, data_type string",
