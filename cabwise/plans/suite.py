@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.operators.cleaning import cleaning_audit, clean_trips
+from cabwise.operators.cleaning import cleaning_audit, clean_trips, quarantine
 from cabwise.plans.reports import STUDY_REPORTS
 from cabwise.sources.tables import read_bookings
 from cabwise.storage import new_run_dir
@@ -28,6 +28,7 @@ def run_report_suite(spark: SparkSession, raw: DataFrame, output_dir: str) -> Da
     clean_trips(raw).write.mode("overwrite").parquet(trips_path)
     trips = spark.read.parquet(trips_path)
     cleaning_audit(raw).write.mode("overwrite").parquet(os.path.join(output_dir, "cleaning_audit"))
+    quarantine(raw).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
     counts = []
     for name, report in STUDY_REPORTS.items():
         path = os.path.join(output_dir, name)
