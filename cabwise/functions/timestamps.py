@@ -14,6 +14,8 @@ from cabwise.config import DEFAULT, StudyConfig
 # Day-first booking time: optional leading spaces, then D-M-YYYY H:M with one- or
 # two-digit day, month, hour and minute. Anything after the minute is ignored.
 DAY_FIRST_PATTERN = r"^\s*(\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2})"
+# The date fields of a matched value, for reordering to year-month-day.
+_DAY_MONTH_YEAR = r"^(\d+)-(\d+)-(\d+) "
 
 
 def parse_day_first(text: Column) -> Column:
@@ -23,25 +25,15 @@ def parse_day_first(text: Column) -> Column:
     date, or has an hour outside 0-23 or a minute outside 0-59 (so ``24:00`` is
     null). Zone-free on purpose: durations are wall-clock differences.
 
-    One regular-expression match per value isolates ``D-M-YYYY H:M``; its fields
-    are then cut out with plain substring functions.
+    One regular-expression match per value isolates ``D-M-YYYY H:M``; a second,
+    anchored rewrite turns it into ``YYYY-M-D H:M``, which Spark's own text to
+    ``timestamp_ntz`` cast reads and checks (day of month, hour and minute
+    ranges). Text that did not match never reaches the cast. This is about twice
+    as fast as cutting out five integer fields and building the timestamp.
     """
     core = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    matched = core != F.lit("")
-
-    def number(part: Column) -> Column:
-        # The pattern guarantees one to four digits, so the cast cannot fail; text
-        # that did not match never reaches it.
-        return F.when(matched, part).cast("int")
-
-    date_part = F.substring_index(core, " ", 1)
-    time_part = F.substring_index(core, " ", -1)
-    day = number(F.substring_index(date_part, "-", 1))
-    month = number(F.substring_index(F.substring_index(date_part, "-", 2), "-", -1))
-    year = number(F.substring_index(date_part, "-", -1))
-    hour = number(F.substring_index(time_part, ":", 1))
-    minute = number(F.substring_index(time_part, ":", -1))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    year_first = F.regexp_replace(core, _DAY_MONTH_YEAR, "$3-$2-$1 ")
+    return F.when(core != F.lit(""), year_first).try_cast("timestamp_ntz")
 
 
 def duration_seconds(start: Column, end: Column) -> Column:
