@@ -143,32 +143,56 @@ def timestamp_parse_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
     return totals.select(F.inline(per_column))
 
 
+_AUDIT_SUMS = (
+    "raw_rows",
+    "distinct_rows",
+    "removed_cancelled_with_drop",
+    "removed_completed_with_canceller",
+    "clean_rows",
+    "airport_drops",
+    "adc",
+)
+
+
 def cleaning_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """One row: what cleaning removes and keeps, and the headline counts of the study.
 
     One grouping of the raw rows yields each distinct row with its copy count;
-    trip features are derived on those rows, and a single global aggregate
-    counts everything, so the table is read and shuffled once.
+    trip features are derived on those rows. A second grouping, by driver,
+    combines on the map side into one row per driver with its counts and cohort
+    flags, so the distinct-driver counts need no per-row expansion and a hot or
+    null driver costs one partial row per task. A last global sum gives the row.
     """
     counted = counted_bookings(raw).withColumn("reason", reject_reason(cfg))
     rows = derive_trip_columns(counted, cfg, keep=("copies", "reason"))
     kept = F.col("reason").isNull()
     adc = kept & P.flag(P.adc(cfg))
-    known = kept & F.col("driver_id").isNotNull()
-    return rows.agg(
-        F.sum("copies").cast("bigint").alias("raw_rows"),
+    per_driver = rows.groupBy("driver_id").agg(
+        F.sum("copies").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("reason") == CANCELLED_WITH_DROP).alias("removed_cancelled_with_drop"),
         F.count_if(F.col("reason") == COMPLETED_WITH_CANCELLER).alias("removed_completed_with_canceller"),
         F.count_if(kept).alias("clean_rows"),
         F.count_if(kept & P.flag(P.airport(cfg))).alias("airport_drops"),
         F.count_if(adc).alias("adc"),
-        F.count_if(adc & F.col("driver_id").isNull()).alias("adc_no_driver"),
+        F.count_if(adc & P.flag(P.afternoon(cfg))).alias("afternoon_adc"),
         F.count_if(kept & F.col("pickup_time").isNull()).alias("missing_pickup_time"),
         F.count_if(kept & F.col("travel_distance").isNull()).alias("missing_distance"),
-        F.count_distinct(F.when(known, F.col("driver_id"))).alias("known_drivers"),
-        F.count_distinct(F.when(adc, F.col("driver_id"))).alias("all_day_cohort_drivers"),
-        F.count_distinct(F.when(adc & P.flag(P.afternoon(cfg)), F.col("driver_id"))).alias("afternoon_cohort_drivers"),
+    )
+    known = F.col("driver_id").isNotNull()
+
+    def total(value: Column, name: str) -> Column:
+        # An empty table has no driver rows; its counts are 0, not null.
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name)
+
+    return per_driver.agg(
+        *[total(F.col(c), c) for c in _AUDIT_SUMS],
+        total(F.when(~known, F.col("adc")).otherwise(0), "adc_no_driver"),
+        total(F.col("missing_pickup_time"), "missing_pickup_time"),
+        total(F.col("missing_distance"), "missing_distance"),
+        F.count_if(known & (F.col("clean_rows") > 0)).alias("known_drivers"),
+        F.count_if(known & (F.col("adc") > 0)).alias("all_day_cohort_drivers"),
+        F.count_if(known & (F.col("afternoon_adc") > 0)).alias("afternoon_cohort_drivers"),
     )
 
 

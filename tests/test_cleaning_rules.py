@@ -45,3 +45,17 @@ def test_audit_laws_on_edge_rows(spark):
 def test_conflicting_order_ids(spark):
     raw = spark.createDataFrame([_row(1, 4), _row(1, 4), _row(1, 5, "driver"), _row(2, 4), _row(2, 4)], RAW_SCHEMA)
     assert [tuple(r) for r in conflicting_order_ids(raw).collect()] == [(1, 3, 2)]
+
+
+def test_audit_of_empty_table_is_all_zero(spark):
+    audit = cleaning_audit(spark.createDataFrame([], RAW_SCHEMA)).collect()
+    assert len(audit) == 1 and all(value == 0 for value in audit[0])
+
+
+def test_audit_counts_drivers_once_across_many_rows(spark):
+    # One hot driver with many cancelled airport trips, one with a single trip, and driverless rows.
+    rows = [_row(i, 5, "driver", driver="HOT") for i in range(50)]
+    rows += [_row(100, 4, driver="ONE"), _row(101, 5, "driver", driver=None), _row(102, 4, driver="NULL")]
+    audit = cleaning_audit(spark.createDataFrame(rows, RAW_SCHEMA)).first()
+    assert (audit.raw_rows, audit.clean_rows, audit.adc, audit.adc_no_driver) == (53, 53, 51, 1)
+    assert (audit.known_drivers, audit.all_day_cohort_drivers, audit.afternoon_cohort_drivers) == (2, 1, 1)
