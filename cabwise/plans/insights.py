@@ -61,6 +61,24 @@ def airport_cancel_share_by_pickup(trips: DataFrame, cfg: StudyConfig = DEFAULT)
     return sort_desc(_airport_rates(trips, ["pickup_loc"], cfg), "requests", ["pickup_loc"])
 
 
+def canceller_share_by_daypart(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per part of day: airport requests, those taken by cancelling drivers, and their share.
+
+    A request is taken by a canceller when its known driver has at least one
+    airport driver cancellation anywhere in the history; driverless requests
+    count as requests only. One left join labels the airport requests (the
+    driverless ones skip it) and one aggregate counts both measures.
+    """
+    requests = trips.filter(P.flag(P.airport(cfg))).select("driver_id", "part_of_day")
+    marked = C.mark_members(requests, C.canceller_drivers(trips, cfg), "by_canceller")
+    counts = marked.groupBy("part_of_day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("by_canceller")).alias("canceller_requests"),
+    )
+    share = counts.withColumn("canceller_share", F.col("canceller_requests") / F.col("requests"))
+    return sort_desc(share, "canceller_share", ["part_of_day"])
+
+
 def duration_quartiles_by_daypart(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Exact quartiles of completed airport trip duration (days) per part of day.
 
