@@ -266,8 +266,14 @@ WHERE driver_id IN (
 
 
 def sql_over_trips(spark: SparkSession, data_dir: str, query: str = CANCELLER_ORDERS_SQL) -> DataFrame:
-    """Run an analyst's SELECT text over the clean trips table, bound as ``{trips}``."""
-    return spark.sql(query, trips=trips_from(spark, data_dir))
+    """Run an analyst's SELECT text over the clean trips table, bound as ``{trips}``.
+
+    The text runs as a sub-query, so Spark's parser accepts only a query (a
+    ``WITH`` clause included); other statements, such as ``DROP`` or ``INSERT``,
+    fail to parse and change nothing. A trailing semicolon is allowed.
+    """
+    body = query.strip().rstrip(";").rstrip()
+    return spark.sql(f"SELECT * FROM (\n{body}\n) AS analyst_query", trips=trips_from(spark, data_dir))
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
