@@ -30,7 +30,13 @@ def driver_activity_summary(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> Dat
 
 
 def top_cancelling_drivers(trips: DataFrame, top: int = TOP, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """The ``top`` known drivers by airport driver cancellations, ranked 1..top."""
+    """The ``top`` known drivers by airport driver cancellations, ranked 1..top.
+
+    The ranks are numbered over the cut table only, so ``top`` must be given:
+    numbering every driver would put all of them in one task.
+    """
+    if top is None or top < 1:
+        raise ValueError("top must be a positive number of drivers")
     counts = count_by(
         trips.filter(F.col("driver_id").isNotNull()), P.adc(cfg), ["driver_id"], "airport_driver_cancellations"
     )

@@ -28,3 +28,14 @@ def test_cohort_share_per_part_of_day(spark):
         ("Evening", 1, 0, 0.0),
         (None, 1, 0, 0.0),
     ]
+
+
+def test_top_cancelling_drivers_needs_a_cut(spark):
+    import pytest
+
+    from cabwise.plans.insights import top_cancelling_drivers
+
+    trips = clean_trips(spark.createDataFrame([_raw(1, "A", 5, "driver", "Airport", "01-01-2024 10:00")], RAW_SCHEMA))
+    assert [tuple(r) for r in top_cancelling_drivers(trips, 1).collect()] == [(1, "A", 1)]
+    with pytest.raises(ValueError):
+        top_cancelling_drivers(trips, None)
