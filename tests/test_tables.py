@@ -30,3 +30,17 @@ def test_report_suite_writes_every_report(spark, scratch_dir):
     assert counts["canceller_orders"] == 8 and counts["airport_weekday_outcomes"] == 9
     assert spark.read.parquet(os.path.join(scratch_dir, "cleaning_audit")).first().clean_rows == 13
     assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == quarantine(raw).count() == 2
+
+
+def test_report_suite_tables_hold_their_reports(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(data, "bookings.parquet"))
+    run_report_suite(spark, raw, scratch_dir).collect()
+    trips = clean_trips(raw)
+    written_trips = spark.read.parquet(os.path.join(scratch_dir, "trips"))
+    assert written_trips.exceptAll(trips).count() == 0 and trips.exceptAll(written_trips).count() == 0
+    for name, report in STUDY_REPORTS.items():
+        written = spark.read.parquet(os.path.join(scratch_dir, name))
+        expected = report(written_trips)
+        assert written.dtypes == expected.dtypes, name
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
