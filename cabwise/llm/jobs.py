@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabwise.llm.decontamination import find_benchmark_items
 from cabwise.llm.host_reputation import Rule, filter_urls
+from cabwise.llm.language_models import cross_entropy_difference
 from cabwise.llm.line_quality import line_quality
 from cabwise.llm.near_duplicates import near_duplicates
 from cabwise.llm.packing import pack_documents
+from cabwise.llm.personal_data import KINDS, count_kind, find_personal_data, span_text
+from cabwise.llm.toxicity import fit_tagger, score_toxicity
 
 #: What editors have decided about parts of the web.
 URL_RULES = [
@@ -23,11 +28,44 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _held_out(doc_id: Column) -> Column:
+    """One document in five is never trained on, so that results can be measured on it."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, trained on the labelled documents that are not held out."""
+    documents = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id")))
+    scored = score_toxicity(documents, fit_tagger(documents, labels))
+    held_out = _held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "spans")
+
+
 def judge_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document under the quality rules."""
     return line_quality(_table(spark, data_dir, "documents")).drop("words_left")
 
 
+def score_language_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close every document is to the documents labelled as good text."""
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(_table(spark, data_dir, "documents"), good)
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the exact kinds, their digest, and all spans as text."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    counts = [count_kind(F.col("exact"), kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
+    digest = F.sha2(span_text(F.col("exact")).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, span_text(F.col("spans")).alias("spans"))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule and verdict for the url of every page."""
     return filter_urls(_table(spark, data_dir, "pages"), URL_RULES)
