@@ -12,6 +12,8 @@ from cabwise.llm.line_quality import line_quality
 from cabwise.llm.near_duplicates import near_duplicates
 from cabwise.llm.packing import pack_documents
 from cabwise.llm.personal_data import KINDS, count_kind, find_personal_data, span_text
+from cabwise.llm.repeated_bytes import remove_repeated_bytes
+from cabwise.llm.repeated_passages import remove_repeated_passages
 from cabwise.llm.toxicity import fit_tagger, score_toxicity
 
 #: What editors have decided about parts of the web.
@@ -76,6 +78,18 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, data_dir, "documents"), size=4)
 
 
+def cut_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that stand more than once in the corpus."""
+    return remove_repeated_bytes(_table(spark, data_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus, as a digest."""
+    cut = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1024 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"))
