@@ -58,10 +58,17 @@ class FMIndex:
         self.origin = self.matrix.descend(symbols, np.zeros(size, np.int64))
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``patterns``: the range of suffixes, in sorted order, that begin with it."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.order))
-        for symbol in patterns.T[::-1]:
+        """For each row of ``patterns``: the range of suffixes, in sorted order, that begin with it.
+
+        A pattern that is left with one suffix or none is not followed further; its range is returned as it is then.
+        """
+        last = patterns[:, -1]
+        low, high = self.first[last], self.first[last + 1]
+        active = np.flatnonzero(high - low > 1)
+        for symbol in patterns.T[-2::-1]:
+            symbol = symbol[active]
             shift = self.first[symbol] - self.origin[symbol]
-            low = shift + self.matrix.descend(symbol, low)
-            high = shift + self.matrix.descend(symbol, high)
+            ends = self.matrix.descend(np.tile(symbol, 2), np.concatenate((low[active], high[active])))
+            low[active], high[active] = shift + ends[: len(active)], shift + ends[len(active) :]
+            active = active[high[active] - low[active] > 1]
         return low, high

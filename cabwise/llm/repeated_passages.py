@@ -35,13 +35,14 @@ def starts_earlier(passages: list[np.ndarray], window: int) -> np.ndarray:
     for at in range(0, len(starts), AT_ONCE):
         some = starts[at : at + AT_ONCE]
         low, high = index.search(text[some[:, None] + np.arange(window)])
-        ranges, which = np.unique(low, return_inverse=True)
-        ends = np.zeros(len(ranges), np.int64)
-        ends[which] = high
-        # Smallest start in each range; the ranges of equally long patterns do not overlap.
-        edges = np.stack([ranges, ends], 1).ravel()
-        first = np.minimum.reduceat(np.append(index.order, len(text)), edges)[::2]
-        earlier[at : at + AT_ONCE] = first[which] < some
+        # A window found once is only where it came from.
+        many = np.flatnonzero(high - low > 1)
+        ranges, at_first, which = np.unique(low[many], return_index=True, return_inverse=True)
+        if len(many):
+            # Smallest start in each range; ranges of equally long patterns do not overlap.
+            edges = np.stack([ranges, high[many][at_first]], 1).ravel()
+            first = np.minimum.reduceat(np.append(index.order, len(text)), edges)[::2]
+            earlier[at + many] = first[which] < some[many]
     return earlier
 
 
