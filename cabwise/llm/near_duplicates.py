@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.llm.components import connected_components
@@ -103,11 +103,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     without ``doc_id`` takes the component of equal texts, and is kept if there is none. An empty table gives an
     empty result.
 
-    Documents with equal sets are first reduced to one. In each bucket all meet the bucket's smallest document
-    first; only what this leaves in different components is then compared among itself, so a large group of
+    Documents with equal sets are first reduced to one. In each bucket all meet the bucket's most central document
+    first. What this leaves in different components then meets through its rarest shingles, so a large group of
     copies costs about one comparison a document. All links are confirmed on the full sets.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     longs = ", ".join(f"{x} long" for x in PACKED)
     sketches = saved(
@@ -121,8 +120,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     firsts = saved(firsts, "texts")
     one = sketches.join(firsts.withColumnRenamed("node", "doc_id"), ["same", "doc_id"]).dropDuplicates(["same"])
     filed = one.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    met = saved(filed.join(shared.drop("n"), "key"), "buckets")
+    shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    filed = saved(filed.join(shared, "key"), "buckets")
+    # The document that meets most others is the likeliest to be what the others were copied from.
+    central = filed.groupBy("node").agg(F.sum("n").alias("meets"))
+    ranked = filed.join(central, "node").select("key", "node", F.struct("meets", -F.col("node")).alias("rank"))
+    firsts_met = ranked.groupBy("key").agg((-F.max("rank")["col2"]).alias("first"))
+    met = saved(filed.select("key", "node").join(firsts_met, "key"), "meetings")
     signatures = sketches.select(F.col("doc_id").alias("node"), "n_shingles", *PACKED).join(
         met.select("node").distinct(), "node", "left_semi"
     ).dropDuplicates(["node"])
@@ -134,25 +138,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .join(signatures.alias("y"), F.col("b") == F.col("y.node"))
         .where(_distance("x", "y") <= RADIUS).select("a", "b")
     )
-    links = _confirmed(spark, docs, near, size, percent)
+    sets = _shingle_sets(docs, signatures, size)
+    links = _confirmed(near, sets, percent)
     components = connected_components(links)
 
     placed = met.join(components, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component")
     )
     mixed_up = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = saved(
-        placed.join(mixed_up.where("low < high").select("key"), "key").join(signatures, "node"), "open-buckets"
-    )
-    rest = (
-        open_.alias("x").join(
-            open_.alias("y"),
-            (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-            & (_distance("x", "y") <= RADIUS),
-        )
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    )
-    more = _confirmed(spark, docs, rest, size, percent)
+    open_ = placed.join(mixed_up.where("low < high").select("key"), "key").select("node", "component").distinct()
+    more = _confirmed(_overlapping(sets.join(open_, "node"), percent), sets, percent)
     if not more.isEmpty():
         components = connected_components(
             components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
@@ -169,10 +164,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs whose full sets are similar enough."""
-    pairs = saved(pairs, "pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The full sets of some documents, as ``node, shingles``."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -180,13 +173,39 @@ def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int
             found = [shingle_set(text, size, hasher).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["doc_id"], "shingles": found})
 
+    needed = nodes.select(F.col("node").alias("doc_id"))
     full = docs.join(needed, "doc_id", "left_semi").mapInPandas(sets, "node long, shingles array<long>")
-    full = saved(full.dropDuplicates(["node"]), "shingles")
+    return saved(full.dropDuplicates(["node"]), "shingles")
+
+
+def _overlapping(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components whose sets may overlap enough, judged by their rarest shingles.
+
+    With shingles in one order, rarest first, two similar sets share one near the start of both: behind the first
+    shared one there must still be room for the overlap that the similarity asks for. Documents that differ from their
+    group in many places start with shingles of their own and so meet nobody.
+    """
+    each = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    rarity = each.groupBy("shingle").agg(F.count("*").alias("times"))
+    ordered = each.join(rarity, "shingle").withColumn(
+        "at", F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
+    )
+    start = ordered.where(F.lit(100) * (F.col("size") - F.col("at") + 1) >= F.lit(percent) * F.col("size"))
+    start = saved(start.where("times > 1").select("shingle", "node", "component", "size", "at"), "rare-shingles")
+    x, y = start.alias("x"), start.alias("y")
+    room = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) + 1
+    enough = F.lit(100 + percent) * room >= F.lit(percent) * (F.col("x.size") + F.col("y.size"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough)
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose full sets are similar enough."""
     common = F.pandas_udf(_common, "long")(F.col("x.shingles"), F.col("y.shingles"))
     compared = (
-        pairs.join(full.alias("x"), F.col("a") == F.col("x.node"))
-        .join(full.alias("y"), F.col("b") == F.col("y.node"))
+        pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
+        .join(sets.alias("y"), F.col("b") == F.col("y.node"))
         .select("a", "b", common.alias("common"), (F.size("x.shingles") + F.size("y.shingles")).alias("sizes"))
     )
-    return saved(compared.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("sizes") - F.col("common")))
-                 .select("a", "b"), "links")
+    union = F.col("sizes") - F.col("common")
+    return saved(compared.where(F.lit(100) * F.col("common") >= F.lit(percent) * union).select("a", "b"), "links")
