@@ -11,17 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Distances carry at most a few decimals; six places keep every digit exactly.
-DISTANCE_DECIMAL = "decimal(18,6)"
+DISTANCE_DECIMAL = "decimal(28,6)"
 
 
 def mean_or_null(value: Column) -> Column:
     """Mean of ``value`` over the group, null if any input is null.
 
-    The sum is exact in ``decimal(18,6)`` and converted to double once, so the
-    result does not depend on partitioning or row order.
+    The sum is exact in ``decimal(28,6)`` and converted to double once, so the
+    result does not depend on partitioning or row order. A value beyond that
+    range (10 to the power of 22) counts as null.
     """
-    total = F.sum(value.cast(DISTANCE_DECIMAL)).cast("double")
-    return F.when(F.count(value) == F.count(F.lit(1)), total / F.count(F.lit(1)))
+    exact = value.try_cast(DISTANCE_DECIMAL)
+    return F.when(F.count(exact) == F.count(F.lit(1)), F.sum(exact).cast("double") / F.count(F.lit(1)))
 
 
 def mean_seconds_as_days(seconds: Column) -> Column:

@@ -53,11 +53,13 @@ def reject_reason(cfg: StudyConfig = DEFAULT) -> Column:
 
 def quarantine(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distinct raw rows that cleaning rejects, unchanged, each with the ``reason`` it breaks."""
-    return (
-        distinct_bookings(raw)
-        .withColumn("reason", reject_reason(cfg))
-        .filter(F.col("reason").isNotNull())
-    )
+    return rejected_rows(distinct_bookings(raw), cfg)
+
+
+def rejected_rows(distinct_raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The rejected rows of already de-duplicated raw rows, each with its ``reason``; no shuffle."""
+    rows = distinct_raw.select(*RAW_COLUMNS, reject_reason(cfg).alias("reason"))
+    return rows.filter(F.col("reason").isNotNull())
 
 
 def derive_trip_columns(valid: DataFrame, cfg: StudyConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -155,6 +157,11 @@ _AUDIT_SUMS = (
 
 
 def cleaning_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The audit of raw bookings; see :func:`audit_counted`."""
+    return audit_counted(counted_bookings(raw), cfg)
+
+
+def audit_counted(counted_raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """One row: what cleaning removes and keeps, and the headline counts of the study.
 
     One grouping of the raw rows yields each distinct row with its copy count;
@@ -163,7 +170,7 @@ def cleaning_audit(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     flags, so the distinct-driver counts need no per-row expansion and a hot or
     null driver costs one partial row per task. A last global sum gives the row.
     """
-    counted = counted_bookings(raw).withColumn("reason", reject_reason(cfg))
+    counted = counted_raw.withColumn("reason", reject_reason(cfg))
     rows = derive_trip_columns(counted, cfg, keep=("copies", "reason"))
     kept = F.col("reason").isNull()
     adc = kept & P.flag(P.adc(cfg))

@@ -8,7 +8,9 @@ Scale notes:
 
 * The canceller set grows with the number of drivers, so it is never broadcast
   by hint; adaptive execution turns the join into a broadcast at run time only
-  when the measured set is small, and splits a hot driver's partition otherwise.
+  when the measured set is small. Otherwise it splits a hot driver's partition,
+  which it does only if the set's own aggregate does not share the join's
+  shuffle: see :func:`_shuffled_apart`.
 * Driverless orders share one (null) key and can be a large share of all rows.
   They never take part in a join: they are routed around it and unioned back.
 """
@@ -45,13 +47,18 @@ def afternoon_canceller_drivers(trips: DataFrame, cfg: StudyConfig = DEFAULT) ->
     return drivers_matching(trips, P.adc(cfg) & P.afternoon(cfg))
 
 
+def _shuffled_apart(drivers: DataFrame) -> DataFrame:
+    """The same drivers with a shuffle between the aggregate that made them and the join that uses them."""
+    return drivers.hint("rebalance")
+
+
 def mark_members(trips: DataFrame, drivers: DataFrame, name: str = "in_set") -> DataFrame:
     """Trips with a boolean ``name``: whether the trip's driver is in ``drivers``.
 
     Known drivers go through one left join on ``driver_id``; driverless trips skip
     it and get false.
     """
-    flags = drivers.select("driver_id", F.lit(True).alias(name))
+    flags = _shuffled_apart(drivers).select("driver_id", F.lit(True).alias(name))
     known = trips.filter(F.col("driver_id").isNotNull())
     joined = known.join(flags, "driver_id", "left").select(
         *[F.col(c) for c in trips.columns], F.coalesce(F.col(name), F.lit(False)).alias(name)
@@ -62,7 +69,8 @@ def mark_members(trips: DataFrame, drivers: DataFrame, name: str = "in_set") ->
 
 def orders_of(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """Trips whose driver is in ``drivers`` (semi join; driverless trips never match)."""
-    return trips.filter(F.col("driver_id").isNotNull()).join(drivers, "driver_id", "left_semi").select(*trips.columns)
+    known = trips.filter(F.col("driver_id").isNotNull())
+    return known.join(_shuffled_apart(drivers), "driver_id", "left_semi").select(*trips.columns)
 
 
 def orders_not_of(trips: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def orders_not_of(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     Anti join on known drivers only, with the driverless trips unioned back, so
     their shared null key never lands in one join partition.
     """
-    known = trips.filter(F.col("driver_id").isNotNull()).join(drivers, "driver_id", "left_anti")
+    known = trips.filter(F.col("driver_id").isNotNull()).join(_shuffled_apart(drivers), "driver_id", "left_anti")
     return known.select(*trips.columns).unionByName(trips.filter(F.col("driver_id").isNull()))
 
 
@@ -155,5 +163,6 @@ def series_on_canceller_dates(series: DataFrame) -> DataFrame:
 
 
 def series_means(series: DataFrame) -> DataFrame:
-    """Unweighted mean of each cohort's series over all of its own dates."""
-    return series.groupBy("variable").agg(F.avg("value").alias("mean_value"))
+    """Unweighted mean of each cohort's series over all of its own dates; null for a cohort without dates."""
+    of = lambda name: F.struct(F.lit(name).alias("variable"), F.avg(F.when(F.col("variable") == name, F.col("value"))).alias("mean_value"))
+    return series.agg(F.array(of(CANCELLERS), of(NON_CANCELLERS)).alias("means")).select(F.inline("means"))

@@ -15,6 +15,7 @@ from cabwise.plans import insights as I
 from cabwise.plans import reports as R
 from cabwise.sources import csv_lines
 from cabwise.sources.tables import read_booking_files, read_booking_updates, read_bookings
+from cabwise.storage import new_run_dir
 
 
 def trips_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,13 @@ def trips_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(read_bookings(spark, data_dir))
 
 
+def written_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips, written to a new shared folder and read back, for questions that go over them several times."""
+    path = new_run_dir(spark, "trips")
+    trips_from(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips: de-duplicated, validated, parsed and with calendar and duration features."""
     return trips_from(spark, data_dir)
@@ -96,59 +104,59 @@ def airport_duration_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def afternoon_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.afternoon_cohort_orders(trips_from(spark, data_dir))
+    return R.afternoon_cohort_orders(written_trips(spark, data_dir))
 
 
 def afternoon_cohort_orders_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.afternoon_cohort_orders_by_daypart(trips_from(spark, data_dir))
+    return R.afternoon_cohort_orders_by_daypart(written_trips(spark, data_dir))
 
 
 def afternoon_cohort_afternoon_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.afternoon_cohort_afternoon_distance(trips_from(spark, data_dir))
+    return R.afternoon_cohort_afternoon_distance(written_trips(spark, data_dir))
 
 
 def afternoon_cohort_afternoon_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.afternoon_cohort_afternoon_duration(trips_from(spark, data_dir))
+    return R.afternoon_cohort_afternoon_duration(written_trips(spark, data_dir))
 
 
 def afternoon_cohort_other_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.afternoon_cohort_other_distance(trips_from(spark, data_dir))
+    return R.afternoon_cohort_other_distance(written_trips(spark, data_dir))
 
 
 def afternoon_cohort_other_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.afternoon_cohort_other_duration(trips_from(spark, data_dir))
+    return R.afternoon_cohort_other_duration(written_trips(spark, data_dir))
 
 
 def canceller_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.canceller_orders(trips_from(spark, data_dir))
+    return R.canceller_orders(written_trips(spark, data_dir))
 
 
 def non_canceller_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.non_canceller_orders(trips_from(spark, data_dir))
+    return R.non_canceller_orders(written_trips(spark, data_dir))
 
 
 def daily_orders_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_orders_per_driver(trips_from(spark, data_dir))
+    return R.daily_orders_per_driver(written_trips(spark, data_dir))
 
 
 def mean_daily_orders_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.mean_daily_orders_per_driver(trips_from(spark, data_dir))
+    return R.mean_daily_orders_per_driver(written_trips(spark, data_dir))
 
 
 def canceller_fulfilled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.canceller_fulfilled_orders(trips_from(spark, data_dir))
+    return R.canceller_fulfilled_orders(written_trips(spark, data_dir))
 
 
 def non_canceller_fulfilled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.non_canceller_fulfilled_orders(trips_from(spark, data_dir))
+    return R.non_canceller_fulfilled_orders(written_trips(spark, data_dir))
 
 
 def daily_fulfilled_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_fulfilled_per_driver(trips_from(spark, data_dir))
+    return R.daily_fulfilled_per_driver(written_trips(spark, data_dir))
 
 
 def mean_daily_fulfilled_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.mean_daily_fulfilled_per_driver(trips_from(spark, data_dir))
+    return R.mean_daily_fulfilled_per_driver(written_trips(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +205,7 @@ def airport_cancel_share_by_pickup(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def canceller_share_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.canceller_share_by_daypart(trips_from(spark, data_dir))
+    return I.canceller_share_by_daypart(written_trips(spark, data_dir))
 
 
 def duration_quartiles_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +233,7 @@ def grouped_bar_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_with_mean_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.trend_with_mean_data(trips_from(spark, data_dir))
+    return I.trend_with_mean_data(written_trips(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,19 +261,17 @@ def csv_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.parse_export_lines(read_booking_files(spark, data_dir))
 
 
-# The analysts' own question, in the study's SQL form: every order of drivers who
-# ever cancelled an airport trip. ``{trips}`` is bound to the clean trips table.
-CANCELLER_ORDERS_SQL = """
-SELECT order_id, pickup_date, driver_id, cancelled_by
+# An example question: how long each route usually takes, and how often it is driven. ``{trips}`` is the trips table.
+ROUTE_TIMES_SQL = """
+SELECT pickup_loc, drop_loc, count(*) AS trips, percentile(duration_seconds, 0.5) / 60 AS median_minutes
 FROM {trips}
-WHERE driver_id IN (
-    SELECT DISTINCT driver_id FROM {trips}
-    WHERE status = "5" AND drop_loc = "Airport" AND cancelled_by = "driver"
-)
+WHERE duration_seconds > 0
+GROUP BY pickup_loc, drop_loc
+HAVING count(*) >= 3
 """
 
 
-def sql_over_trips(spark: SparkSession, data_dir: str, query: str = CANCELLER_ORDERS_SQL) -> DataFrame:
+def sql_over_trips(spark: SparkSession, data_dir: str, query: str = ROUTE_TIMES_SQL) -> DataFrame:
     """Run an analyst's SELECT text over the clean trips table, bound as ``{trips}``.
 
     The text runs as a sub-query, so Spark's parser accepts only a query (a
@@ -291,8 +297,8 @@ def current_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.location_demand_clusters(trips_from(spark, data_dir))
+    return learning.location_demand_clusters(written_trips(spark, data_dir))
 
 
 def driver_cancel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.driver_cancel_classifier(trips_from(spark, data_dir))
+    return learning.driver_cancel_classifier(written_trips(spark, data_dir))

@@ -1,6 +1,6 @@
--- The default analyst query: every order of drivers who ever cancelled an airport trip.
-SELECT order_id, pickup_date, driver_id, cancelled_by FROM trips
-WHERE driver_id IN (
-    SELECT DISTINCT driver_id FROM trips
-    WHERE status = '5' AND drop_loc = 'Airport' AND cancelled_by = 'driver'
-)
+-- The example analyst query: routes driven at least three times, with their median duration in minutes.
+SELECT pickup_loc, drop_loc, count(*) AS trips, median(duration_seconds) / 60 AS median_minutes
+FROM trips
+WHERE duration_seconds > 0
+GROUP BY ALL
+HAVING trips >= 3

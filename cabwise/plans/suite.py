@@ -1,7 +1,8 @@
 """The whole study in one run: clean once, write every report table and the cleaning audit.
 
-Trips are written once and read back, so the whole-row de-duplication is paid
-once and every report starts from a short, fault-tolerant lineage. Each report
+The distinct bookings are written once with their number of copies; trips, the
+quarantine and the audit all start from them, so the whole-row de-duplication is
+paid once, and every report starts from a short, fault-tolerant lineage. Each report
 is written under its own name; the returned table counts each report's rows from
 its written files.
 """
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.operators.cleaning import cleaning_audit, clean_trips, quarantine
+from cabwise.operators.cleaning import audit_counted, clean_rows, counted_bookings, rejected_rows
 from cabwise.plans.reports import STUDY_REPORTS
 from cabwise.sources.tables import read_bookings
 from cabwise.storage import new_run_dir
@@ -24,11 +25,13 @@ def run_report_suite(spark: SparkSession, raw: DataFrame, output_dir: str) -> Da
 
     Returns one row per report: ``report`` and its ``row_count``.
     """
-    trips_path = os.path.join(output_dir, "trips")
-    clean_trips(raw).write.mode("overwrite").parquet(trips_path)
+    distinct_path, trips_path = os.path.join(output_dir, "distinct_bookings"), os.path.join(output_dir, "trips")
+    counted_bookings(raw).write.mode("overwrite").parquet(distinct_path)
+    distinct = spark.read.parquet(distinct_path)
+    clean_rows(distinct).write.mode("overwrite").parquet(trips_path)
     trips = spark.read.parquet(trips_path)
-    cleaning_audit(raw).write.mode("overwrite").parquet(os.path.join(output_dir, "cleaning_audit"))
-    quarantine(raw).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
+    audit_counted(distinct).write.mode("overwrite").parquet(os.path.join(output_dir, "cleaning_audit"))
+    rejected_rows(distinct).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
     counts = []
     for name, report in STUDY_REPORTS.items():
         path = os.path.join(output_dir, name)

@@ -29,9 +29,11 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def write_clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``trips`` (and the ``quarantine`` of rejected rows beside it); return the written trips."""
     target = _target(spark, output_dir, "clean_trips")
-    raw = read_bookings(spark, data_dir)
-    cleaning.quarantine(raw).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
-    return _write_read(spark, cleaning.clean_trips(raw), os.path.join(target, "trips"))
+    distinct = _write_read(
+        spark, cleaning.distinct_bookings(read_bookings(spark, data_dir)), os.path.join(target, "distinct_bookings")
+    )
+    cleaning.rejected_rows(distinct).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    return _write_read(spark, cleaning.clean_rows(distinct), os.path.join(target, "trips"))
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

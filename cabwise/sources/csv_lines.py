@@ -24,6 +24,8 @@ from cabwise.config import RAW_COLUMNS
 # A comma that has an even number of double quotes after it, so it is outside quotes.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
+# What counts as a number in an export; Spark's own cast also takes texts such as NaN, inf or 12.5d.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NUMERIC_TYPES = {"order_id": "bigint", "status": "int", "travel_distance": "double"}
 EXTRA_COLUMNS = ("fare_estimate",)
 INGEST_COLUMNS = ("file_name", "line_no", *RAW_COLUMNS, *EXTRA_COLUMNS)
@@ -42,7 +44,7 @@ def split_fields(line: Column) -> Column:
 def _typed(name: str, text: Column) -> Column:
     value = F.when(text != F.lit("NA"), text)
     if name in NUMERIC_TYPES:
-        return F.when(value != F.lit(""), value).try_cast(NUMERIC_TYPES[name]).alias(name)
+        return F.when(value.rlike(NUMBER), value).try_cast(NUMERIC_TYPES[name]).alias(name)
     return value.alias(name)
 
 
@@ -62,7 +64,8 @@ def _with_headers(lines: DataFrame) -> DataFrame:
 
 
 def _well_formed(df: DataFrame) -> Column:
-    return F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
+    unique = F.size(F.array_distinct("header")) == F.size("header")
+    return F.col("header").isNotNull() & unique & (F.size("fields") == F.size("header"))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def malformed_export_lines(lines: DataFrame) -> DataFrame:
-    """Data lines set aside: wrong field count, or no header in their file."""
+    """Data lines set aside: wrong field count, or no header in their file or one that repeats a name."""
     bound = _with_headers(lines)
     return bound.filter(~_well_formed(bound)).select(
         "file_name",
@@ -82,5 +85,6 @@ def malformed_export_lines(lines: DataFrame) -> DataFrame:
         F.col("text").alias("line"),
         F.size("fields").alias("n_fields"),
         F.size("header").alias("n_header_fields"),
-        F.when(F.col("header").isNull(), F.lit("no_header")).otherwise(F.lit("field_count")).alias("reason"),
+        F.when(F.col("header").isNull(), F.lit("no_header"))
+        .when(F.size(F.array_distinct("header")) < F.size("header"), F.lit("repeated_column")).otherwise(F.lit("field_count")).alias("reason"),
     )

@@ -34,8 +34,6 @@ from cabwise.sources import csv_lines
 from cabwise.streaming.sinks import UpsertTable
 
 DEFAULT_TRIGGER = {"availableNow": True}
-# How late a booking may arrive, by pickup time, and still count in its hour.
-LATE_ROWS = "8 days"
 
 
 def distinct_rows(raw_stream: DataFrame) -> DataFrame:
@@ -117,22 +115,18 @@ def read_airport_driver_cancellations_by_pickup(spark: SparkSession, output_dir:
 
 
 def start_hourly_airport_outcomes(raw_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                                  trigger: dict | None = None, late: str = LATE_ROWS,
+                                  trigger: dict | None = None,
                                   cfg: StudyConfig = DEFAULT) -> StreamingQuery:
     """Hourly windows of airport requests, completions and driver cancellations by pickup time.
 
-    Only airport rows with a parsed pickup time can count, and that test looks
-    at one row, so it runs before de-duplication. The watermark on pickup time
-    lets the de-duplication and window state expire after ``late``; rows up to
-    ``late`` behind the newest pickup time seen still count in their hour.
+    A row counts in its hour however late it arrives. There is no watermark: one mistyped future pickup
+    time would move it for good and later rows would be lost. Window state grows with the hours seen, the
+    de-duplication state with the distinct airport bookings.
     """
     rows = (
-        raw_stream.select(*RAW_COLUMNS)
+        distinct_rows(raw_stream.filter(F.col("drop_loc") == F.lit(cfg.focus_drop)))
         .withColumn("pickup_ts", wall_clock_instant(parse_day_first(F.col("pickup_time"))))
-        .filter(F.col("pickup_ts").isNotNull() & (F.col("drop_loc") == F.lit(cfg.focus_drop)))
-        .filter(reject_reason(cfg).isNull())
-        .withWatermark("pickup_ts", late)
-        .dropDuplicates([*RAW_COLUMNS, "pickup_ts"])
+        .filter(F.col("pickup_ts").isNotNull() & reject_reason(cfg).isNull())
     )
     status = F.col("status")
     windows = rows.groupBy(F.window("pickup_ts", "1 hour")).agg(
@@ -164,19 +158,14 @@ UPSERT_COLUMNS = ["order_id", *CORRECTED_FIELDS, "last_update_id", "last_updated
 
 
 def start_booking_updates_upsert(update_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                                 trigger: dict | None = None, redelivery_window: str = "4 days") -> StreamingQuery:
+                                 trigger: dict | None = None) -> StreamingQuery:
     """Keep each order's current corrected fields from the feed, in an upsert table by ``order_id``.
 
-    A redelivered message repeats its ``received_at``; it is dropped either by the
-    de-duplication state, which is kept for ``redelivery_window`` of arrival time,
-    or as data older than the watermark. The latest value per field is taken by
-    ``(updated_at, update_id)``, so a late older message never overwrites a newer one.
+    Every message counts once, by ``update_id``, however late or often it is delivered; the seen ids stay in the
+    checkpointed state. The latest value per field is taken by ``(updated_at, update_id)``, so a late older message
+    never overwrites a newer one.
     """
-    messages = (
-        update_stream.withColumn("arrival", wall_clock_instant(F.col("received_at")))
-        .withWatermark("arrival", redelivery_window)
-        .dropDuplicatesWithinWatermark(["update_id"])
-    )
+    messages = update_stream.dropDuplicates(["update_id"])
 
     def latest(field: str):
         return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), F.struct("updated_at", "update_id"))).alias(field)

@@ -45,20 +45,23 @@ LINES_SCHEMA = T.StructType(
 
 
 def parquet_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream, oldest first, ``files_per_batch`` per micro-batch."""
+    """New Parquet files of ``landing_dir`` as a stream, oldest first.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_batch``.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
 
 
-def booking_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def booking_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return parquet_stream(spark, landing_dir, BOOKINGS_SCHEMA, files_per_batch)
 
 
-def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return parquet_stream(spark, landing_dir, UPDATES_SCHEMA, files_per_batch)
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return parquet_stream(spark, landing_dir, LINES_SCHEMA, files_per_batch)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from cabwise.plans import jobs
+from tests.edge_rows import RAW_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +27,13 @@ def test_select_with_cte_and_semicolon(spark, data):
     assert got == expected
 
 
-def test_default_query_lists_canceller_orders(spark, data):
-    result = jobs.sql_over_trips(spark, data)
-    assert result.columns == ["order_id", "pickup_date", "driver_id", "cancelled_by"]
-    assert result.count() > 0
+def test_default_query_gives_median_route_times(spark, scratch_dir):
+    # Made-up trips: one route with 10, 20 and 60 minutes, another driven only twice.
+    trip = lambda i, drop, end: (i, "D1", 4, "NULL", "Mall", drop, "01-03-2026 09:00", "01-03-2026 09:00", end, 5.0)
+    rows = [trip(1, "Park", "01-03-2026 09:10"), trip(2, "Park", "01-03-2026 09:20"), trip(3, "Park", "01-03-2026 10:00"),
+            trip(4, "Airport", "01-03-2026 09:30"), trip(5, "Airport", "01-03-2026 09:40")]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(os.path.join(scratch_dir, "bookings.parquet"))
+    assert [tuple(r) for r in jobs.sql_over_trips(spark, scratch_dir).collect()] == [("Mall", "Park", 3, 20.0)]
 
 
 @pytest.mark.parametrize("statement", [
