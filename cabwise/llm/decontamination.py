@@ -98,7 +98,8 @@ class ItemIndex:
                 weights = Counter(hashes[start : start + length].tolist()) if len(near) else None
                 for item in near.tolist():
                     alike = similarity(self.weights[item], weights)
-                    if alike >= least and (alike, -start) > (found[item][0], -found[item][1]) if item in found else alike >= least:
+                    best, at = found.get(item, (0.0, 0))
+                    if alike >= least and (alike, -start) > (best, -at):
                         found[item] = (alike, start)
         return found
 

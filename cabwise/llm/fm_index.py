@@ -47,7 +47,10 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Burrows-Wheeler transform of ``text`` (numbers from 0) in a wavelet matrix, with the suffix order."""
+    """Burrows-Wheeler transform of ``text`` in a wavelet matrix, with the suffix order.
+
+    ``text`` holds numbers from 0 and ends with 0, which no pattern contains.
+    """
 
     def __init__(self, text: np.ndarray):
         self.order = suffix_order(text)
