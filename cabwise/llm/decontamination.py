@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.llm.words import WordHasher, window_hashes
+from cabwise.llm.words import window_hashes, word_hashes
 
 BITS = 64
 BLOCKS = 8
@@ -29,10 +29,10 @@ _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.pu
 _CHANGES = [sum(1 << b for b in bits) for n in range(ERRORS + 1) for bits in combinations(range(BITS // BLOCKS), n)]
 
 
-def shingles(text: str | None, size: int, hasher: WordHasher) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     """Hashes of the runs of ``size`` words, in order, without case and ASCII punctuation."""
     plain = (text or "").lower().encode("utf-8", "surrogatepass").translate(_PUNCTUATION)
-    return window_hashes(hasher.hashes(plain), size)
+    return window_hashes(word_hashes(plain), size)
 
 
 def fingerprints(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -53,12 +53,11 @@ class ItemIndex:
     """A block of benchmark items: their shingles, fingerprints and the buckets of each fingerprint block."""
 
     def __init__(self, items: list[tuple[int, str]], size: int):
-        hasher = WordHasher()
         self.ids, self.weights, self.prints = [], [], []
         places: dict[int, set[tuple[int, int]]] = defaultdict(set)
         self.buckets: dict[tuple[int, int], list[int]] = defaultdict(list)
         for item_id, text in items:
-            hashes = shingles(text, size, hasher)
+            hashes = shingles(text, size)
             if not len(hashes):
                 continue
             print_ = fingerprints(hashes, np.zeros(1, np.int64), len(hashes))[0]
@@ -123,11 +122,11 @@ def find_benchmark_items(
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            hasher, known = WordHasher(), shared.value
+            known = shared.value
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                    found = known.find(shingles(text, size, hasher), least)
+                    found = known.find(shingles(text, size), least)
                     rows += [(doc_id, known.ids[item], alike, at) for item, (alike, at) in found.items()]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "start"])
 

@@ -13,15 +13,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.llm.words import WordHasher, ascii_lower, window_hashes
+from cabwise.llm.words import ascii_lower, window_hashes, word_hashes
 
 #: Context of a text's first word.
 START = np.uint64(0x5851F42D4C957F2D)
 
 
-def _events(text: str | None, words: int, pairs: int, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _events(text: str | None, words: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word: its class, the class of the word before it, and the class of the two together."""
-    hashes = hasher.hashes(ascii_lower(text or ""))
+    hashes = word_hashes(ascii_lower(text or ""))
     chain = np.concatenate(([START], hashes)).astype(np.uint64)
     both = window_hashes(chain, 2) % np.uint64(pairs)
     classes = (chain % np.uint64(words)).astype(np.int64)
@@ -30,11 +30,10 @@ def _events(text: str | None, words: int, pairs: int, hasher: WordHasher) -> tup
 
 def _count(words: int, pairs: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
         counts = np.zeros((2, 2 * words + pairs), np.int64)
         for batch in batches:
             for text, target in zip(batch["text"], batch["target"], strict=True):
-                word, before, both = _events(text, words, pairs, hasher)
+                word, before, both = _events(text, words, pairs)
                 for corpus in (0, 1) if target else (0,):
                     np.add.at(counts[corpus], word, 1)
                     np.add.at(counts[corpus], before + words, 1)
@@ -79,11 +78,10 @@ def cross_entropy_difference(
     models = docs.sparkSession.sparkContext.broadcast([log_probabilities(c, words, mix) for c in counts])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
         for batch in batches:
             losses = []
             for text in batch["text"]:
-                word, before, both = _events(text, words, pairs, hasher)
+                word, before, both = _events(text, words, pairs)
                 of = [-np.log(single[word] + np.minimum(share[before] * pair[both], mix)).mean(dtype=float) if len(word) else None
                       for single, share, pair in models.value]
                 losses.append((len(word), of[1], of[0]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabwise.llm.saved import saved
-from cabwise.llm.words import WordHasher, window_hashes
+from cabwise.llm.words import window_hashes, word_hashes
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -32,12 +32,11 @@ def repeated_window_words(hashes: np.ndarray, size: int = 3) -> int:
 
 
 def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher = WordHasher()
     for batch in batches:
         rows = []
         for text in batch["text"]:
             text = text or ""
-            hashes = hasher.hashes(text.encode("utf-8", "surrogatepass"))
+            hashes = word_hashes(text.encode("utf-8", "surrogatepass"))
             seen: dict[str, int] = {}
             repeats = 0
             for line in text.split("\n"):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabwise.llm.components import connected_components
 from cabwise.llm.saved import saved
-from cabwise.llm.words import WordHasher, ascii_lower, mixed, window_hashes
+from cabwise.llm.words import ascii_lower, mixed, window_hashes, word_hashes
 
 SYMBOLS = 24
 CHUNK = 4
@@ -33,9 +33,9 @@ _ONES = sum(0xFFFF << 20 * i for i in range(LANES))
 _FLAGS = sum(0x10000 << 20 * i for i in range(LANES))
 
 
-def shingle_set(text: str | None, size: int, hasher: WordHasher) -> np.ndarray:
+def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the text's distinct shingles; one for the whole text if it has fewer words; none without."""
-    words = hasher.hashes(ascii_lower(text or ""))
+    words = word_hashes(ascii_lower(text or ""))
     if 0 < len(words) < size:
         return window_hashes(words, len(words)) ^ np.uint64(len(words))
     return np.unique(window_hashes(words, size))
@@ -62,11 +62,10 @@ def bucket_keys(symbols: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
         for batch in batches:
             sizes, same, symbols = [], [], np.zeros((len(batch), SYMBOLS), np.uint64)
             for row, text in enumerate(batch["text"]):
-                shingles = shingle_set(text, size, hasher)
+                shingles = shingle_set(text, size)
                 sizes.append(len(shingles))
                 same.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 if len(shingles):
@@ -168,9 +167,8 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The full sets of some documents, as ``node, shingles``."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
         for batch in batches:
-            found = [shingle_set(text, size, hasher).view(np.int64) for text in batch["text"]]
+            found = [shingle_set(text, size).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["doc_id"], "shingles": found})
 
     needed = nodes.select(F.col("node").alias("doc_id"))

@@ -11,11 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabwise.llm.repeats import covered, repeated_windows, run_hashes, with_windows
-from cabwise.llm.words import MULTIPLIER, mixed
-
-#: A 64-bit number for each byte, so that hashes of runs differ in all bits; its lowest eight are the byte itself.
-BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER)) >> np.uint64(8) << np.uint64(8)
-BYTES |= np.arange(256, dtype=np.uint64)
+from cabwise.llm.words import BYTES
 
 
 def starts_elsewhere(stretches: list[np.ndarray], window: int) -> np.ndarray:

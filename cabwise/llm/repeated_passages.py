@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabwise.llm.fm_index import FMIndex
 from cabwise.llm.repeats import covered, repeated_windows, with_windows
-from cabwise.llm.words import WordHasher
+from cabwise.llm.words import word_hashes
 
 #: Windows searched together.
 AT_ONCE = 200_000
@@ -47,8 +47,7 @@ def starts_earlier(passages: list[np.ndarray], window: int) -> np.ndarray:
 
 
 def _words():
-    hasher = WordHasher()
-    return lambda text: hasher.hashes(text.encode("utf-8", "surrogatepass"))
+    return lambda text: word_hashes(text.encode("utf-8", "surrogatepass"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:

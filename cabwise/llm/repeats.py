@@ -77,7 +77,9 @@ def segments(symbols: np.ndarray, window: int, part: int) -> Segments:
     anchors = running_minimum(runs, width)
     starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
     # A run is an anchor where it equals the largest anchor of the windows around it.
-    around = ~running_minimum(~np.pad(anchors, width - 1), width)
+    padded = np.zeros(len(anchors) + 2 * width - 2, np.uint64)
+    padded[width - 1 : width - 1 + len(anchors)] = anchors
+    around = ~running_minimum(~padded, width)
     chosen = runs[runs == around]
     again = chosen[1:][chosen[1:] == chosen[:-1]]
     inside = np.isin(anchors[starts], again) if len(again) else np.zeros(len(starts), bool)
