@@ -13,5 +13,5 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
     What follows starts from the files, so a lost executor costs no recomputation of what came before.
     """
     path = new_run_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)  # repeated texts lie too far apart for the default codec
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
