@@ -27,56 +27,35 @@ from cabwise.llm.saved import saved
 #: How the vocabulary's texts are cut before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
-REMEMBERED = 300_000
 
 #: A bin: its lengths, largest first. A solution: how often each bin is used.
 Bin = tuple[int, ...]
 Solution = dict[Bin, int]
 
 
-class Encoder(dict):
-    """Token ids as little-endian 32-bit bytes, remembered for each space-separated part of a text."""
+def tokenizer(ranks: str):
+    """The function from a text to its token ids, for a vocabulary given as lines of token and rank."""
+    import tiktoken
 
-    def __init__(self, ranks: str):
-        import tiktoken
-
-        super().__init__()
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        special = {END_OF_TEXT: END_OF_TEXT_ID}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
-
-    def _encoded(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes | None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        # A part that has white space at an end is not cut there by the tokenizer: None marks it.
-        whole = part[1:] and not part[1].isspace() and not part[-1].isspace()
-        value = self[part] = self._encoded(part) if whole else None
-        return value
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        parts = [self[" " + part] for part in rest]
-        if None in parts or first[-1:].isspace() or END_OF_TEXT in text:
-            return self._encoded(text)
-        return self._encoded(first) + b"".join(parts)
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    special = {END_OF_TEXT: END_OF_TEXT_ID}
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def _pieces(ranks: str, capacity: int, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(ranks), np.array([end_id], "<u4").tobytes()
+        encode = tokenizer(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text or "") + end
-                count = len(ids) // 4
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
+                count = len(ids)
                 start, piece = 0, 0
                 while start < count:
                     # The first piece takes what the full ones after it leave.
                     length = (count - start - 1) % capacity + 1
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
+                    crc = zlib.crc32(ids[start : start + length])
                     rows.append((doc_id, piece, start, length, crc))
                     start, piece = start + length, piece + 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
