@@ -21,7 +21,7 @@ def approx_duration_quantiles(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> D
     Each value is a duration of the group whose rank is within 1/10000 of the group
     size of the exact one; the sketch per group is bounded by the accuracy.
     """
-    rows = trips.filter(P.flag(P.completed(cfg) & P.airport(cfg)))
+    rows = trips.filter(P.completed(cfg) & P.airport(cfg))
     sketch = rows.groupBy("part_of_day").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("time_taken", list(QUANTILE_PROBS), QUANTILE_ACCURACY).alias("values"),

@@ -47,7 +47,7 @@ def top_cancelling_drivers(trips: DataFrame, top: int = TOP, cfg: StudyConfig =
 
 def _airport_rates(trips: DataFrame, keys: list[str], cfg: StudyConfig) -> DataFrame:
     counts = (
-        trips.filter(P.flag(P.airport(cfg)))
+        trips.filter(P.airport(cfg))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -67,6 +67,35 @@ def airport_cancel_share_by_pickup(trips: DataFrame, cfg: StudyConfig = DEFAULT)
     return sort_desc(_airport_rates(trips, ["pickup_loc"], cfg), "requests", ["pickup_loc"])
 
 
+FACTORS = ["driver_id", "pickup_loc", "pickup_hour", "part_of_day", "weekday"]
+
+
+def airport_cancel_factors(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """How strongly each factor goes with drivers cancelling airport trips, one row per factor.
+
+    ``chi_square`` tests whether groups and cancellations are independent. ``strength`` takes off what chance alone
+    gives to a factor with that many groups, so that drivers and parts of day compare fairly. Both are null if no
+    request or every request was cancelled. A missing value is a group of its own.
+    """
+    requests = trips.filter(P.airport(cfg))
+    by_driver = F.count_if(P.flag(P.cancelled(cfg) & P.by_driver(cfg)))
+    result = None
+    for factor in FACTORS:
+        groups = requests.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), by_driver.alias("c"))
+        sums = groups.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("requests"), F.count(F.lit(1)).alias("groups"),
+            F.sum("c").cast("double").alias("c"), F.sum(F.col("c").cast("double") * F.col("c") / F.col("n")).alias("squares"),
+        )
+        n, c = F.col("requests").cast("double"), F.col("c")
+        spread = F.greatest(F.col("squares") - c * c / n, F.lit(0.0))
+        chi_square = F.when((c > 0) & (c < n), spread * n / c * n / (n - c))
+        measured = sums.select(F.lit(factor).alias("factor"), "requests", "groups", chi_square.alias("chi_square"))
+        result = measured if result is None else result.union(measured)
+    beyond = (F.col("chi_square") - (F.col("groups") - 1)) / F.col("requests")
+    strength = F.when(F.col("chi_square").isNotNull(), F.sqrt(F.greatest(beyond, F.lit(0.0))))
+    return result.withColumn("strength", strength)
+
+
 def canceller_share_by_daypart(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per part of day: airport requests, those taken by cancelling drivers, and their share.
 
@@ -75,7 +104,7 @@ def canceller_share_by_daypart(trips: DataFrame, cfg: StudyConfig = DEFAULT) ->
     count as requests only. One left join labels the airport requests (the
     driverless ones skip it) and one aggregate counts both measures.
     """
-    requests = trips.filter(P.flag(P.airport(cfg))).select("driver_id", "part_of_day")
+    requests = trips.filter(P.airport(cfg)).select("driver_id", "part_of_day")
     marked = C.mark_members(requests, C.canceller_drivers(trips, cfg), "by_canceller")
     counts = marked.groupBy("part_of_day").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -91,7 +120,7 @@ def duration_quartiles_by_daypart(trips: DataFrame, cfg: StudyConfig = DEFAULT)
     Durations are whole minutes within a bounded range, so the exact percentile's
     buffer of distinct values stays small whatever the number of trips.
     """
-    rows = trips.filter(P.flag(P.completed(cfg) & P.airport(cfg)))
+    rows = trips.filter(P.completed(cfg) & P.airport(cfg))
     quartiles = rows.groupBy("part_of_day").agg(
         F.count(F.lit(1)).alias("n"), F.percentile(F.col("time_taken"), [0.25, 0.5, 0.75]).alias("q")
     )
@@ -103,7 +132,7 @@ def duration_quartiles_by_daypart(trips: DataFrame, cfg: StudyConfig = DEFAULT)
 def airport_requests_by_hour(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per pickup hour: airport requests, completed trips and driver cancellations (zeros kept)."""
     return (
-        trips.filter(P.flag(P.airport(cfg)))
+        trips.filter(P.airport(cfg))
         .groupBy("pickup_hour")
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -140,7 +169,12 @@ def pickup_drop_cancellations(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> D
 
 
 def ranked_bar_data(trips: DataFrame, top: int = TOP, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Flagship bars: pickup places by airport driver cancellations, numbered in axis order."""
+    """Flagship bars: pickup places by airport driver cancellations, numbered in axis order.
+
+    ``top`` must be given, since the bars are numbered in one task.
+    """
+    if top is None or top < 1:
+        raise ValueError("top must be a positive number of bars")
     counts = count_by(trips, P.adc(cfg), ["pickup_loc"], "value")
     best = with_position(top_k(counts, "value", ["pickup_loc"], top), "value", ["pickup_loc"])
     return best.select("position", F.col("pickup_loc").alias("category"), "value").orderBy("position")

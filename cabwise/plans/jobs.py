@@ -204,6 +204,10 @@ def airport_cancel_share_by_pickup(spark: SparkSession, data_dir: str) -> DataFr
     return I.airport_cancel_share_by_pickup(trips_from(spark, data_dir))
 
 
+def airport_cancel_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.airport_cancel_factors(written_trips(spark, data_dir))
+
+
 def canceller_share_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.canceller_share_by_daypart(written_trips(spark, data_dir))
 

@@ -23,7 +23,7 @@ TOP = DEFAULT.top
 
 def count_by(trips: DataFrame, condition: Column | None, keys: list[str], name: str) -> DataFrame:
     """Row count per observed key combination of trips passing ``condition``; null keys group."""
-    rows = trips if condition is None else trips.filter(P.flag(condition))
+    rows = trips if condition is None else trips.filter(condition)
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
@@ -32,13 +32,13 @@ def _ranked_count(trips, condition, key, name, top):
 
 
 def _distance_mean(trips, condition, key, top):
-    rows = trips if condition is None else trips.filter(P.flag(condition))
+    rows = trips if condition is None else trips.filter(condition)
     means = rows.groupBy(key).agg(mean_or_null(F.col("travel_distance")).alias("avg_dist"))
     return top_k(means, "avg_dist", [key], top)
 
 
 def _duration_mean(trips, condition, key, top):
-    rows = trips if condition is None else trips.filter(P.flag(condition))
+    rows = trips if condition is None else trips.filter(condition)
     means = rows.groupBy(key).agg(mean_seconds_as_days(F.col("duration_seconds")).alias("avg_time"))
     return top_k(means, "avg_time", [key], top)
 
@@ -74,7 +74,7 @@ def driver_cancel_share_by_drop(trips: DataFrame, top: int | None = TOP, cfg: St
     joining two separate counts.
     """
     counts = (
-        trips.filter(P.flag(P.cancelled(cfg)))
+        trips.filter(P.cancelled(cfg))
         .groupBy("drop_loc")
         .agg(F.count_if(P.flag(P.by_driver(cfg))).alias("d"), F.count(F.lit(1)).alias("t"))
         .filter(F.col("d") > 0)
@@ -156,7 +156,7 @@ def airport_weekday_outcomes(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> Da
     trips gives all three counts, then ``unpivot`` makes three rows per weekday.
     """
     wide = (
-        trips.filter(P.flag(P.airport(cfg)))
+        trips.filter(P.airport(cfg))
         .groupBy("weekday")
         .agg(
             F.count(F.lit(1)).alias("total_pickups"),

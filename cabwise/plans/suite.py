@@ -48,3 +48,32 @@ def report_suite(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Run the study over the bookings under ``data_dir``; output goes to a new shared folder by default."""
     target = output_dir or new_run_dir(spark, "report_suite")
     return run_report_suite(spark, read_bookings(spark, data_dir), target)
+
+
+def written_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Runs the study into a new shared folder and returns each report, read from its written table."""
+    target = new_run_dir(spark, "report_suite")
+    run_report_suite(spark, read_bookings(spark, data_dir), target)
+    return {name: spark.read.parquet(os.path.join(target, name)) for name in STUDY_REPORTS}
+
+
+#: The columns of all reports, in the order of :func:`report_suite_tables`.
+REPORT_COLUMNS = [
+    "cancelled_by", "drop_loc", "pickup_loc", "part_of_day", "weekday", "drop_class", "variable", "pickup_date",
+    "order_id", "driver_id", "status", "frequency", "cancelled_pickups", "total_pickups", "fulfilled_pickups",
+    "driver_cancel_proportion", "value", "mean_value", "avg_dist", "avg_time", "time_taken", "travel_distance",
+]
+
+
+def report_suite_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all written report tables together, for an audit of the study.
+
+    ``report`` names the table; columns that a report does not have are null. ``value`` is a double everywhere.
+    """
+    result = None
+    for name, table in written_reports(spark, data_dir).items():
+        if "value" in table.columns:
+            table = table.withColumn("value", F.col("value").cast("double"))
+        table = table.withColumn("report", F.lit(name))
+        result = table if result is None else result.unionByName(table, allowMissingColumns=True)
+    return result.select("report", *REPORT_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabwise.operators import cleaning, corrections
 from cabwise.sources import csv_lines
+from cabwise.sources.csv_files import read_export_folder
 from cabwise.sources.tables import read_booking_files, read_booking_updates, read_bookings
 from cabwise.storage import new_run_dir
 
@@ -58,3 +59,15 @@ def write_ingested_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     lines = read_booking_files(spark, data_dir)
     csv_lines.malformed_export_lines(lines).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
     return _write_read(spark, csv_lines.parse_export_lines(lines), os.path.join(target, "bookings"))
+
+
+def write_trips_from_csv(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Start from a folder of CSV exports: write the clean ``trips`` and the ``malformed_lines``; return the trips.
+
+    Rows that are equal in every column, ``fare_estimate`` included, count once across all files.
+    """
+    target = _target(spark, output_dir, "csv_trips")
+    lines = read_export_folder(spark, folder)
+    csv_lines.malformed_export_lines(lines).write.mode("overwrite").parquet(os.path.join(target, "malformed_lines"))
+    distinct = csv_lines.parse_export_lines(lines).drop("file_name", "line_no").distinct()
+    return _write_read(spark, cleaning.clean_rows(distinct), os.path.join(target, "trips"))
