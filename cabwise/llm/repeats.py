@@ -25,8 +25,8 @@ ROW_BITS = 8 * 4096
 SEGMENT = "anchor long, same binary, content binary, doc_id long, start long, row_key long, n long, inside boolean"
 #: An anchor with more different segments than this is searched window by window, over all tasks.
 MOST_SEGMENTS = 20_000
-#: Symbols that one search holds.
-SHARD_SYMBOLS = 1_000_000
+#: Twice the mean symbols of a shard: small, so that the few anchors with very many segments seldom share one.
+SHARD_SYMBOLS = 250_000
 
 
 def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
