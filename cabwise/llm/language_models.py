@@ -1,15 +1,21 @@
 """Scores documents by how much better a model of good text predicts them than a model of all text.
 
-Both models are bigram models of the same form over one shared vocabulary of hashed words, so a document's difference in
-cross-entropy tells its closeness to the target text and not its difficulty.
+Both models are bigram models of the same form over the words of the corpus, so a document's difference in cross-entropy
+tells its closeness to the target text and not its difficulty.
+
+Every word and every pair of words has its own count, however many there are. Documents are dealt into blocks; a block sends
+each of its words and pairs once to the shard that counts it, and gets the counts over the whole corpus back. So no task
+holds more than one block or shard, and a very common word costs one entry a block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,77 +23,162 @@ from cabwise.llm.words import ascii_lower, window_hashes, word_hashes
 
 #: Context of a text's first word.
 START = np.uint64(0x5851F42D4C957F2D)
-
-
-def _events(text: str | None, words: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its class, the class of the word before it, and the class of the two together."""
-    hashes = word_hashes(ascii_lower(text or ""))
-    chain = np.concatenate(([START], hashes)).astype(np.uint64)
-    both = window_hashes(chain, 2) % np.uint64(pairs)
-    classes = (chain % np.uint64(words)).astype(np.int64)
-    return classes[1:], classes[:-1], both.astype(np.int64)
-
-
-def _count(words: int, pairs: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 2 * words + pairs), np.int64)
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"], strict=True):
-                word, before, both = _events(text, words, pairs)
-                for corpus in (0, 1) if target else (0,):
-                    np.add.at(counts[corpus], word, 1)
-                    np.add.at(counts[corpus], before + words, 1)
-                    np.add.at(counts[corpus], both + 2 * words, 1)
-        for start in range(0, counts.shape[1], 100_000):
-            some = counts[:, start : start + 100_000]
-            at = np.flatnonzero(some[0])
-            yield pd.DataFrame({"class": at + start, "background": some[0][at], "target": some[1][at]})
+#: Counts of each word or pair: in all text and in the target text, then how often a text ends with it in either.
+COUNTS = 4
+
+
+class Block(NamedTuple):
+    """The words and pairs of some texts."""
+
+    #: Sorted hashes of all different words and pairs.
+    keys: np.ndarray
+    #: Places in ``keys`` of the texts' words in turn, each text after a ``START``.
+    chain: np.ndarray
+    #: Places in ``keys`` of each word's pair with what stands before it.
+    pairs: np.ndarray
+    #: Which entries of ``chain`` are words, and which text each of them is in.
+    words: np.ndarray
+    texts: np.ndarray
+    #: The last entry of each text in ``chain``.
+    last: np.ndarray
+
+
+def read_block(texts: list[str | None]) -> Block:
+    """Hashes the texts of a block; the order of the texts does not change ``keys``."""
+    chains = [np.append(START, word_hashes(ascii_lower(text or ""))) for text in texts]
+    lengths = np.array([len(chain) for chain in chains], np.int64)
+    chain = np.concatenate([np.empty(0, np.uint64), *chains])
+    inside = np.ones(len(chain), bool)
+    inside[np.cumsum(lengths) - lengths] = False
+    words = np.flatnonzero(inside)
+    pairs = window_hashes(chain, 2)[words - 1]
+    keys, places = np.unique(np.concatenate((chain, pairs)), return_inverse=True)
+    which = np.repeat(np.arange(len(texts)), lengths)[words]
+    return Block(keys, places[: len(chain)], places[len(chain) :], words, which, np.cumsum(lengths) - 1)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts are mostly small: bytes of equal weight lie together, so that the upper ones take no room."""
+    planes = np.ascontiguousarray(counts.astype(np.int64).reshape(-1, 1).view(np.uint8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * COUNTS * size, codec="zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(COUNTS, size)
+
+
+def _count(block: Block, chosen: np.ndarray) -> list[np.ndarray]:
+    """How often each key stands in the chosen texts, and how many of them end with it."""
+    size = len(block.keys)
+    words = block.chain[np.repeat(chosen, np.diff(block.last, prepend=-1))]
+    pairs = block.pairs[chosen[block.texts]]
+    return [
+        np.bincount(words, minlength=size) + np.bincount(pairs, minlength=size),
+        np.bincount(block.chain[block.last[chosen]], minlength=size),
+    ]
+
+
+def _block_counts(shards: int):
+    """Counts the words and pairs of a block, cut into ``shards`` equal ranges of hashes."""
+    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+
+    def run(rows: pa.Table) -> pa.Table:
+        docs, marks = rows.filter(pc.invert(rows["good"])), rows.filter(rows["good"])
+        block = read_block(docs["text"].to_pylist())
+        target = pc.is_in(docs["doc_id"], marks["doc_id"]).to_numpy()
+        counts = np.stack([*_count(block, np.ones(len(target), bool)), *_count(block, target)])
+        cuts = [0, *np.searchsorted(block.keys, edges).tolist(), len(block.keys)]
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        return pa.table({
+            "shard": pa.array([i for i, _, _ in parts], pa.int64()),
+            "block": pa.array([rows["block"][0].as_py()] * len(parts), pa.int64()),
+            "keys": pa.array([block.keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
+            "counts": pa.array([_packed(counts[:, a:b]) for _, a, b in parts], pa.binary()),
+        })
 
     return run
 
 
-def log_probabilities(counts: np.ndarray, words: int, mix: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parts of p(word | before) = mix * pair / before + (1 - mix) * (word + 1) / (all + words)."""
-    word, before, pair = counts[:words], counts[words : 2 * words], counts[2 * words :]
-    single = (1 - mix) * (word + 1) / (word.sum() + words)
-    return single.astype(np.float32), (mix / np.maximum(before, 1)).astype(np.float32), pair.astype(np.float32)
+def _corpus_counts(rows: pa.Table) -> pa.Table:
+    """Adds up a shard's counts over all blocks, and gives each block those of its own words and pairs."""
+    keys = [np.frombuffer(own, np.uint64) for own in rows["keys"].to_pylist()]
+    sizes = [len(own) for own in keys]
+    counts = np.concatenate([_unpacked(own, n) for own, n in zip(rows["counts"].to_pylist(), sizes, strict=True)], 1)
+    different, places = np.unique(np.concatenate(keys), return_inverse=True)
+    # Sums of whole numbers are exact in floating point up to 2^53.
+    sums = np.stack([np.bincount(places, own, len(different)) for own in counts]).astype(np.int64)
+    ends = np.cumsum(sizes).tolist()
+    return pa.table({
+        "block": rows["block"], "shard": rows["shard"], "size": pa.array(sizes, pa.int64()),
+        "counts": pa.array([_packed(sums[:, places[end - n : end]]) for n, end in zip(sizes, ends, strict=True)], pa.binary()),
+    })
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each batch, and the number of words of each document."""
+    for batch in batches:
+        words = [word_hashes(ascii_lower(text or "")) for text in batch["text"].to_pylist()]
+        different = np.unique(np.concatenate([np.empty(0, np.uint64), *words])).view(np.int64)
+        for ids, sizes, is_word in ((pa.array(different), np.zeros(len(different), np.int64), True),
+                                    (batch["doc_id"], np.array([len(own) for own in words], np.int64), False)):
+            yield pa.record_batch({"id": ids, "n": pa.array(sizes), "is_word": pa.array(np.full(len(sizes), is_word))})
+
+
+def _score(vocabulary: int, totals: tuple[int, int], mix: float):
+    """Losses of a block's documents, from the counts of its words and pairs over the whole corpus."""
+
+    def run(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        docs = rows.filter(pc.invert(rows["good"]))
+        block = read_block(docs["text"].to_pylist())
+        parts = counted.sort_by("shard")
+        parts = zip(parts["counts"].to_pylist(), parts["size"].to_pylist(), strict=True)
+        counts = np.concatenate([np.empty((COUNTS, 0), np.int64), *(_unpacked(*part) for part in parts)], 1)
+        n_tokens = np.bincount(block.texts, minlength=len(docs))
+        word, before, losses = block.chain[block.words], block.chain[block.words - 1], []
+        for (all_, ends), total in zip((counts[:2], counts[2:]), totals, strict=True):
+            chance = mix * all_[block.pairs] / np.maximum(all_ - ends, 1)[before]
+            chance += (1 - mix) * (all_[word] + 1) / (total + vocabulary)
+            loss = np.bincount(block.texts, -np.log(chance), len(docs)) / np.maximum(n_tokens, 1)
+            losses.append(pa.array(loss, mask=n_tokens == 0))
+        return pa.table({
+            "doc_id": docs["doc_id"], "n_tokens": pa.array(n_tokens, pa.int64()),
+            "target_loss": losses[1], "background_loss": losses[0],
+        })
+
+    return run
 
 
-def cross_entropy_difference(
-    docs: DataFrame, good: DataFrame, words: int = 1 << 18, pairs: int = 1 << 20, mix: float = 0.6
-) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, good: DataFrame, mix: float = 0.6, block_words: int = 1_250_000) -> DataFrame:
     """Per-token losses of each document under both models, and their difference.
 
     ``docs`` has ``doc_id`` and ``text``; ``good`` has the ``doc_id`` of documents that form the target text. All of
-    ``docs`` is counted for the background and all good documents for the target. The models hold
-    ``2 * words + pairs`` counts each, whatever the corpus holds; words and pairs that share a class share its count.
+    ``docs`` is counted for the background and all good documents for the target. Both models give a word the chance
+    ``mix * pair / before + (1 - mix) * (word + 1) / (all + vocabulary)``: the counts of the word with the one before
+    it, of the one before it with any word after it, of the word, of all words, and of the corpus's different words.
+    ``block_words`` is the mean number of words in a block of documents.
 
     Returns ``doc_id, n_tokens, target_loss, background_loss, score``: natural-log losses a token, and the first
     less the second (lower is closer to the target). A text without words has null losses and score. Without good
     documents the target model is uniform.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = good.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    marked = docs.join(marks, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    partial = marked.mapInPandas(_count(words, pairs), "class long, background long, target long")
-    table = partial.groupBy("class").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    rows = table.toArrow()
-    counts = np.zeros((2, 2 * words + pairs), np.int64)
-    at = rows["class"].to_numpy()
-    counts[0, at], counts[1, at] = rows["background"].to_numpy(), rows["target"].to_numpy()
-    models = docs.sparkSession.sparkContext.broadcast([log_probabilities(c, words, mix) for c in counts])
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            losses = []
-            for text in batch["text"]:
-                word, before, both = _events(text, words, pairs)
-                of = [-np.log(single[word] + np.minimum(share[before] * pair[both], mix)).mean(dtype=float) if len(word) else None
-                      for single, share, pair in models.value]
-                losses.append((len(word), of[1], of[0]))
-            out = pd.DataFrame(losses, columns=["n_tokens", "target_loss", "background_loss"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    scored = docs.mapInPandas(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    docs, good = docs.select(doc_id, "text"), good.select(doc_id).where("doc_id is not null")
+    seen = docs.mapInArrow(_sizes, "id long, n long, is_word boolean").withColumn("good", F.lit(False))
+    marks = good.select(F.col("doc_id").alias("id"), F.lit(0).cast("long"), F.lit(False), F.lit(True))
+    seen = seen.union(marks).groupBy("is_word", "id").agg(F.sum("n").alias("n"), F.max("good").alias("good"))
+    vocabulary, *totals = seen.agg(
+        F.count_if("is_word"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("good"), F.col("n"))), F.lit(0))
+    ).first()
+
+    blocks = 1 + totals[0] // block_words
+    rows = docs.withColumn("good", F.lit(False)).union(good.select("doc_id", F.lit(None).cast("string"), F.lit(True)))
+    # Documents without an id are never good, so their texts can deal them out.
+    dealt = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(blocks))
+    rows = rows.withColumn("block", dealt.cast("long")).groupBy("block")
+    counted = rows.applyInArrow(_block_counts(blocks), "shard long, block long, keys binary, counts binary")
+    counted = counted.groupBy("shard").applyInArrow(_corpus_counts, "block long, shard long, size long, counts binary")
+    scored = rows.cogroup(counted.groupBy("block")).applyInArrow(
+        _score(vocabulary, tuple(totals), mix), "doc_id long, n_tokens long, target_loss double, background_loss double"
+    )
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

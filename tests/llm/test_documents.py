@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -88,12 +89,37 @@ def test_scores_follow_the_target_text(spark, docs, empty):
     some, other = prose(rng, 30).split(" "), prose(rng, 30).split(" ")
     rows = [(i, " ".join(rng.choices(some if i % 2 else other, k=80))) for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = cross_entropy_difference(table, table.where("doc_id % 2 = 1 and doc_id < 40"), words=1 << 12, pairs=1 << 14)
+    scores = cross_entropy_difference(table, table.where("doc_id % 2 = 1 and doc_id < 40"))
     low = {r["doc_id"] for r in scores.orderBy("score").limit(40).collect()}
     assert low == {i for i in range(80) if i % 2}
-    few = {"words": 1 << 8, "pairs": 1 << 10}
-    assert cross_entropy_difference(docs, empty, **few).where("score is null").count() == 4
-    assert cross_entropy_difference(empty, empty, **few).count() == 0
+    assert cross_entropy_difference(docs, empty).where("score is null").count() == 4
+    assert cross_entropy_difference(empty, empty).count() == 0
+
+
+def test_losses_come_from_the_counts_of_real_words_and_pairs(spark):
+    rows = [*((row[0], row[1]) for row in ROWS), (None, "one two three"), (None, None)]
+    good, mix = {2, 6, 9, 12, 15, 999}, 0.6
+    chains = [(i, [b"", *(text or "").encode().lower().split()]) for i, text in rows]
+    expected, vocabulary = defaultdict(list), len({word for _, chain in chains for word in chain[1:]})
+    models = []
+    for own in ([c for i, c in chains if i in good], [c for _, c in chains]):
+        word, before = Counter(w for c in own for w in c[1:]), Counter(w for c in own for w in c[:-1])
+        models.append((Counter(p for c in own for p in itertools.pairwise(c)), before, word, word.total() + vocabulary))
+    for i, chain in chains:
+        losses = [
+            -np.mean([np.log(mix * pair[a, b] / max(before[a], 1) + (1 - mix) * (word[b] + 1) / total)
+                      for a, b in itertools.pairwise(chain)]) if len(chain) > 1 else -1.0
+            for pair, before, word, total in models
+        ]
+        expected[i].append((len(chain) - 1, *losses))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i,) for i in [*good, 2, None]], "doc_id long")
+    for block_words in (300, 1_250_000):
+        found = defaultdict(list)
+        for row in cross_entropy_difference(table, marks, mix, block_words).fillna(-1.0, ["target_loss", "background_loss"]).collect():
+            found[row["doc_id"]].append((row["n_tokens"], row["target_loss"], row["background_loss"]))
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(sorted(found[i]), sorted(expected[i])) for i in expected)
 
 
 def test_benchmark_items_are_found_whole_and_slightly_changed(spark, docs, empty):
