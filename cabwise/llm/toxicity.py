@@ -2,7 +2,8 @@
 
 Only whole documents are labelled. Words that occur in toxic documents far more often than chance explains mark the
 tokens for training; the field then learns how telling each word is and how marked words follow each other. Its
-forward-backward marginals give the offending offsets, and their sum, calibrated on the labels, gives the score.
+forward-backward marginals give the offending offsets. Their largest sum over a passage of fixed length, calibrated on the
+labels, gives the score: a long text does not gather it from stray words, and a toxic passage counts in a text of any length.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Words in the passage that decides a document's score.
+PASSAGE = 100
+#: Longer texts are cut into parts of so many words to train the field.
+PART = 2000
 
 
 class Tagger(NamedTuple):
@@ -28,7 +33,7 @@ class Tagger(NamedTuple):
     other: float
     #: Log-weights of a tag (second index) after another (first).
     follow: np.ndarray
-    #: Intercept and slope of the score over the logarithm of one plus the expected toxic words.
+    #: Intercept and slope of the score over the logarithm of one plus the expected toxic words in the worst passage.
     score: tuple[float, float]
 
 
@@ -69,6 +74,12 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, follow: np.ndarray) ->
     return both / (1 + both)
 
 
+def worst_passage(chance: np.ndarray, words: int = PASSAGE) -> float:
+    """The most toxic words to be expected in ``words`` consecutive words of one text."""
+    sums = np.concatenate(([0.0], np.cumsum(chance)))
+    return float(np.max(sums[words:] - sums[:-words])) if len(chance) > words else float(sums[-1])
+
+
 def telling_words(texts: list[list[str]], toxic: np.ndarray, least: int = 5, deviations: float = 6.0) -> set[str]:
     """Words in at least ``least`` toxic texts, and in far more than their share of all texts would give."""
     inside, everywhere = Counter(), Counter()
@@ -94,13 +105,14 @@ def train(texts: list[str], labels: list[int], steps: int = 15) -> Tagger:
     lengths = np.array([len(words) for words in tokens], np.int64)
     ids = np.array([vocabulary.get(word, 0) for words in tokens for word in words], np.int64)
     tags = np.array([bad and word in telling for words, bad in zip(tokens, toxic, strict=True) for word in words], float)
+    parts = np.array([min(PART, n - at) for n in lengths.tolist() for at in range(0, n, PART)], np.int64)
     first = np.zeros(len(ids), bool)
-    first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+    first[np.cumsum(parts) - parts] = True
     seen = np.maximum(np.bincount(ids, minlength=len(vocabulary) + 1), 1)
     marked = np.bincount(ids, tags, minlength=len(seen))
     # Start from each word's own odds, with a thousandth of a toxic occurrence added.
     weights, follow = np.log((marked + 0.001) / (seen - marked + 1)), np.zeros((2, 2))
-    chance = marginals(weights[ids], lengths, follow)
+    chance = marginals(weights[ids], parts, follow)
     for step in range(steps if len(ids) else 0):
         # Each word's mean residual is its own step.
         residual = np.bincount(ids, tags - chance, minlength=len(weights)) / seen
@@ -111,9 +123,9 @@ def train(texts: list[str], labels: list[int], steps: int = 15) -> Tagger:
             real = np.mean((previous == a) & (now == 1)) if len(now) else 0.0
             model = np.mean(np.abs(1 - a - expected) * expected_now) if len(now) else 0.0
             follow[a, 1] += 2.0 * (real - model)
-        chance = marginals(weights[ids], lengths, follow)
-    which = np.repeat(np.arange(len(texts)), lengths)
-    amount = np.log1p(np.bincount(which, chance, minlength=len(texts)))
+        chance = marginals(weights[ids], parts, follow)
+    ends = np.cumsum(lengths)
+    amount = np.log1p([worst_passage(chance[end - n : end]) for n, end in zip(lengths, ends, strict=True)])
     return Tagger(
         {w: float(weights[i]) for w, i in vocabulary.items()}, float(weights[0]), follow, _logistic(amount, toxic)
     )
@@ -129,18 +141,26 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 4000, most_chars: int = 20_000) -> Tagger:
-    """Trains on at most ``most_documents`` labelled documents of at most ``most_chars`` characters, chosen by hash.
+def fit_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 4000, most_chars: int = 20_000_000) -> Tagger:
+    """Trains on at most ``most_documents`` labelled documents of any length, chosen by hash.
 
+    If they have more than ``most_chars`` characters together, the last ones in the order of the hash are left out.
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are left out.
     """
+    place = F.xxhash64("doc_id").alias("place")
     chosen = (
-        labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_documents)
+        labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic", place)
+        .orderBy("place", "doc_id", "toxic").limit(most_documents)
     )
+    length = F.length("text").alias("length")
+    fitting = docs.where(length <= most_chars)
+    sizes = fitting.select("doc_id", length).join(F.broadcast(chosen), "doc_id").select("place", "length")
+    sizes = sorted(sizes.limit(2 * most_documents).collect())
+    within = np.cumsum([row["length"] for row in sizes]) <= most_chars
+    last = max((row["place"] for row, fits in zip(sizes, within, strict=True) if fits), default=0)
     rows = (
-        docs.where(F.length("text") <= most_chars).select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id").select("text", "toxic").limit(2 * most_documents).collect()
+        fitting.select("doc_id", "text").join(F.broadcast(chosen.where(F.col("place") <= last)), "doc_id")
+        .select("text", "toxic").limit(2 * most_documents).collect()
     )
     rows.sort()
     return train([row["text"] for row in rows], [int(row["toxic"] > 0) for row in rows])
@@ -169,7 +189,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataF
             for text, length in zip(texts, lengths, strict=True):
                 own = chance[end : end + length]
                 end += length
-                amount.append(own.sum())
+                amount.append(worst_passage(own))
                 bad = np.flatnonzero(own >= least)
                 places = list(_places(text)) if len(bad) else []
                 spans.append([{"start": places[i][0], "end": places[i][1]} for i in bad])

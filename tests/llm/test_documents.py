@@ -67,6 +67,29 @@ def test_toxic_documents_are_told_apart_on_unseen_texts(spark, docs, empty):
     assert score_toxicity(docs, untrained).count() == len(ROWS) and score_toxicity(empty, tagger).count() == 0
 
 
+def test_toxicity_does_not_follow_from_length(spark):
+    # Made-up insults: three invented words mark toxic documents.
+    rng, rows = random.Random(5), []
+    vocabulary = prose(rng, 500).split(" ")
+    for i in range(300):
+        words = rng.choices(vocabulary, k=4000 if i % 10 < 4 else 40)
+        if i % 2:
+            words[7:10] = ["zork", "blarg", "quux"]
+        rows.append((i, " ".join(words), i % 2))
+    harmless = rng.choices(vocabulary, k=150_000)
+    stray = [word if i % 3000 else "zork" for i, word in enumerate(harmless)]
+    rows += [(300, " ".join(harmless), 0), (301, " ".join([*harmless, "zork", "quux", "blarg"]), 1)]
+    rows += [(302, " ".join(stray), None), (303, " ".join(stray[:90]), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for least in (0, 4000):  # of all lengths, then only long ones
+        labels = table.where(f"doc_id < 300 and length(text) > {least}").select("doc_id", "toxic")
+        found = score_toxicity(table.where("doc_id >= 290"), fit_tagger(table, labels)).collect()
+        assert {r["doc_id"]: r["predicted"] for r in found if r["doc_id"] < 302} == {row[0]: row[2] for row in rows[290:302]}
+        # One such word in every 3000 tells no more than one in a short text.
+        one, other = (r["score"] for r in found if r["doc_id"] >= 302)
+        assert abs(one - other) < 0.02
+
+
 def test_line_quality_counts_and_common_lines(spark, docs, empty):
     rng = random.Random(6)
     own = [(i, "Subscribe  now to read more of this\n" + prose(rng, 3 if i % 2 else 90), "h", 0, 0, "") for i in range(60)]
