@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.llm.decontamination import find_benchmark_items
@@ -15,25 +15,46 @@ from cabwise.llm.toxicity import fit_tagger, score_toxicity
 from cabwise.storage import new_run_dir
 
 
+def _row() -> Column:
+    """A key that tells rows apart that have no id, or an id that other texts have too."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """The texts under the key of their row instead of their id."""
+    return docs.select(_row().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not among the rejected ones; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose key is not among the rejected ones, which stand in ``doc_id``."""
+    rejected = rejected.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", _row()).join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the toxicity tagger, trained on all labels, holds for toxic."""
     tagger = fit_tagger(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, tagger).where("predicted = 1"))
+    return _without(docs, score_toxicity(_rows(docs), tagger).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keeps the document with the smallest id of each near-duplicate group; one without an id only if none has any.
+
+    Of equal texts without an id one row stays. Rows that repeat an id and its text count as one document.
+    """
+    nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    docs = docs.where(~nameless).union(docs.where(nameless).dropDuplicates(["text"]))
+    groups = near_duplicates(_rows(docs)).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    members = docs.select(_row().alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", _row().alias("row")).alias("place"))
+    members = members.join(groups, "row")
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    others = members.join(first, "component_id").where(F.col("row") != F.col("first.row"))
+    return _without(docs, others.select(F.col("row").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    return _without(docs, find_benchmark_items(_rows(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
