@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.llm.decontamination import find_benchmark_items
+from cabwise.llm.filter_audit import filter_interactions
 from cabwise.llm.host_reputation import Rule, filter_urls
 from cabwise.llm.language_models import cross_entropy_difference
+from cabwise.llm.length_buckets import length_buckets
 from cabwise.llm.line_quality import line_quality
 from cabwise.llm.near_duplicates import near_duplicates
 from cabwise.llm.packing import pack_documents
 from cabwise.llm.personal_data import KINDS, count_kind, find_personal_data, span_text
 from cabwise.llm.repeated_bytes import remove_repeated_bytes
 from cabwise.llm.repeated_passages import remove_repeated_passages
+from cabwise.llm.token_alignment import align_tokens
 from cabwise.llm.toxicity import fit_tagger, score_toxicity
 
 #: What editors have decided about parts of the web.
@@ -93,3 +96,19 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1024 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def cut_into_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences whose lengths are powers of two up to 2048."""
+    pieces = length_buckets(_table(spark, data_dir, "documents")).withColumn("offset", F.lit(0).cast("long"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, for each language."""
+    return filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def compare_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokens(_table(spark, data_dir, "documents"))
