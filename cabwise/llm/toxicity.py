@@ -9,15 +9,17 @@ labels, gives the score: a long text does not gather it from stray words, and a
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabwise.llm.saved import saved
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Words in the passage that decides a document's score.
 PASSAGE = 100
@@ -80,35 +82,34 @@ def worst_passage(chance: np.ndarray, words: int = PASSAGE) -> float:
     return float(np.max(sums[words:] - sums[:-words])) if len(chance) > words else float(sums[-1])
 
 
-def telling_words(texts: list[list[str]], toxic: np.ndarray, least: int = 5, deviations: float = 6.0) -> set[str]:
-    """Words in at least ``least`` toxic texts, and in far more than their share of all texts would give."""
-    inside, everywhere = Counter(), Counter()
-    for words, bad in zip(texts, toxic, strict=True):
-        everywhere.update(set(words))
-        if bad:
-            inside.update(set(words))
-    share = toxic.mean() if len(toxic) else 0.0
-    return {
-        word for word, n in inside.items()
-        if n >= least and 2 * n > everywhere[word]
-        and n - share * everywhere[word] > deviations * np.sqrt(share * (1 - share) * everywhere[word])
-    }
+def telling_words(inside: np.ndarray, everywhere: np.ndarray, share: float, least: int = 5, deviations: float = 6.0) -> np.ndarray:
+    """Which words are in at least ``least`` toxic texts, and in far more than their ``share`` of all texts would give."""
+    chance = deviations * np.sqrt(share * (1 - share) * everywhere)
+    return (inside >= least) & (2 * inside > everywhere) & (inside - share * everywhere > chance)
+
 
+def train(texts: list[np.ndarray], labels: list[int], steps: int = 15) -> tuple[np.ndarray, np.ndarray, Tagger]:
+    """Fits the field by gradient ascent on the tokens' likelihood, then the document score.
 
-def train(texts: list[str], labels: list[int], steps: int = 15) -> Tagger:
-    """Fits the field by gradient ascent on the tokens' likelihood, then the document score."""
+    Each text is given as the hashes of its words. Returns the hashes of all known words, their weights, and a tagger
+    that lacks only the words themselves.
+    """
     toxic = np.array(labels, float)
-    tokens = [WORD.findall(text.lower()) for text in texts]
-    telling = telling_words(tokens, toxic)
-    known = Counter(word for words in tokens for word in set(words))
-    vocabulary = {word: i + 1 for i, word in enumerate(w for w, n in known.items() if n >= 5 or w in telling)}
-    lengths = np.array([len(words) for words in tokens], np.int64)
-    ids = np.array([vocabulary.get(word, 0) for words in tokens for word in words], np.int64)
-    tags = np.array([bad and word in telling for words, bad in zip(tokens, toxic, strict=True) for word in words], float)
+    lengths = np.array([len(words) for words in texts], np.int64)
+    hashes, word = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), lengths)
+    once = np.unique(text * len(hashes) + word)
+    everywhere = np.bincount(once % max(len(hashes), 1), minlength=len(hashes))
+    inside = np.bincount(once % max(len(hashes), 1), toxic[once // max(len(hashes), 1)], len(hashes))
+    telling = telling_words(inside, everywhere, toxic.mean() if len(toxic) else 0.0)
+    known = (everywhere >= 5) | telling
+    ids = np.where(known, np.cumsum(known), 0)[word]
+    tags = toxic[text] * telling[word]
+    del word, text, once
     parts = np.array([min(PART, n - at) for n in lengths.tolist() for at in range(0, n, PART)], np.int64)
     first = np.zeros(len(ids), bool)
     first[np.cumsum(parts) - parts] = True
-    seen = np.maximum(np.bincount(ids, minlength=len(vocabulary) + 1), 1)
+    seen = np.maximum(np.bincount(ids, minlength=int(known.sum()) + 1), 1)
     marked = np.bincount(ids, tags, minlength=len(seen))
     # Start from each word's own odds, with a thousandth of a toxic occurrence added.
     weights, follow = np.log((marked + 0.001) / (seen - marked + 1)), np.zeros((2, 2))
@@ -126,9 +127,32 @@ def train(texts: list[str], labels: list[int], steps: int = 15) -> Tagger:
         chance = marginals(weights[ids], parts, follow)
     ends = np.cumsum(lengths)
     amount = np.log1p([worst_passage(chance[end - n : end]) for n, end in zip(lengths, ends, strict=True)])
-    return Tagger(
-        {w: float(weights[i]) for w, i in vocabulary.items()}, float(weights[0]), follow, _logistic(amount, toxic)
-    )
+    return hashes[known], weights[1:], Tagger({}, float(weights[0]), follow, _logistic(amount, toxic))
+
+
+def _hashes(text: str | None) -> tuple[list[str], np.ndarray]:
+    words = WORD.findall((text or "").lower())
+    return words, np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch[["place", "toxic"]].assign(words=[_hashes(text)[1].tobytes() for text in batch["text"]])
+
+
+def _named(known: np.ndarray):
+    """The words that have the hashes in ``known``, which are in order."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = {}
+        for text in (text for batch in batches for text in batch["text"]):
+            words, hashes = _hashes(text)
+            at = np.searchsorted(known, hashes)
+            found |= {hashes[i]: words[i] for i in np.flatnonzero(np.append(known, 0)[at] == hashes)}
+        if found:
+            yield pd.DataFrame({"hash": list(found), "word": list(found.values())})
+
+    return run
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -158,12 +182,16 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 4000, m
     sizes = sorted(sizes.limit(2 * most_documents).collect())
     within = np.cumsum([row["length"] for row in sizes]) <= most_chars
     last = max((row["place"] for row, fits in zip(sizes, within, strict=True) if fits), default=0)
-    rows = (
+    sample = saved(
         fitting.select("doc_id", "text").join(F.broadcast(chosen.where(F.col("place") <= last)), "doc_id")
-        .select("text", "toxic").limit(2 * most_documents).collect()
+        .select("place", F.col("toxic").cast("int").alias("toxic"), "text").limit(2 * most_documents), "labelled"
     )
-    rows.sort()
-    return train([row["text"] for row in rows], [int(row["toxic"] > 0) for row in rows])
+    # Only numbers reach the driver, and the words that the tagger knows.
+    rows = sorted(sample.mapInPandas(_hashed, "place long, toxic int, words binary").collect())
+    texts = [np.frombuffer(row["words"], np.int64) for row in rows]
+    hashes, weights, tagger = train(texts, [int(row["toxic"] > 0) for row in rows])
+    names = dict(sample.mapInPandas(_named(hashes), "hash long, word string").distinct().collect())
+    return tagger._replace(words={names[h]: w for h, w in zip(hashes.tolist(), weights.tolist(), strict=True)})
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFrame:
