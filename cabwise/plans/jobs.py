@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the raw tables under ``data_dir`` and returns one report.
 
-A job is ``job(spark, data_dir) -> DataFrame``; nothing runs until the caller acts
-on the result. Each job cleans the raw bookings itself. To run many reports,
+A job is ``job(spark, data_dir) -> DataFrame``. Most run when the caller acts on the
+result; jobs that go over the trips several times clean and write them when called.
+Each job cleans the raw bookings itself. To run many reports,
 use :func:`cabwise.plans.suite.run_report_suite`, which cleans once and writes
 every table.
 """
@@ -11,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabwise.operators import approximate, cleaning, corrections, learning, profiling
+from cabwise.plans import driver_time, patterns
 from cabwise.plans import insights as I
 from cabwise.plans import reports as R
+from cabwise.plans.daily_trips import DailyTrips, refresh_trips, store_trips
 from cabwise.sources import csv_lines
 from cabwise.sources.tables import read_booking_files, read_booking_updates, read_bookings
 from cabwise.storage import new_run_dir
@@ -306,3 +309,47 @@ def location_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_cancel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.driver_cancel_classifier(written_trips(spark, data_dir))
+
+
+def next_trip_after_airport_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drivers do after cancelling an airport trip."""
+    return driver_time.next_trip_after_airport_cancellation(written_trips(spark, data_dir))
+
+
+def driver_wait_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether airport drops leave drivers waiting longer than others."""
+    return driver_time.driver_wait_after_drop(driver_time.timed_trips_from(spark, data_dir))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether drivers cancel more airport trips late in their shift."""
+    return driver_time.driver_shifts(trips_from(spark, data_dir))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cabs each pickup place ties up at once."""
+    return driver_time.trips_under_way(driver_time.timed_trips(read_bookings(spark, data_dir)))
+
+
+def outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport outcomes at every level of weekday, part of day and pickup place."""
+    return patterns.outcome_cube(trips_from(spark, data_dir))
+
+
+def cancellation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which combinations of place, time and destination drivers cancel often."""
+    return patterns.cancellation_patterns(written_trips(spark, data_dir))
+
+
+def driver_count_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different drivers in any 7 and 30 days, from stored daily summaries."""
+    path = new_run_dir(spark, "driver_sketches")
+    patterns.daily_driver_sketches(trips_from(spark, data_dir)).write.parquet(path)
+    return patterns.active_drivers(spark.read.parquet(path))
+
+
+def corrected_trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips table by day, stored and then brought in line with the correction feed."""
+    table, raw = DailyTrips.create(spark, new_run_dir(spark, "daily_trips")), read_bookings(spark, data_dir)
+    store_trips(table, raw)
+    return refresh_trips(table, raw, read_booking_updates(spark, data_dir))
