@@ -18,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabwise.llm.byte_level import CHARACTERS
 from cabwise.llm.saved import saved
 from cabwise.llm.slices import text_slices
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary, ids_crc32 long, nth long"
 #: Bytes of text tokenized at once, and words whose ids a task remembers.
 SLICE_BYTES, MOST_WORDS = 4_000_000, 400_000
-#: The units that the vocabulary cuts lower-case ASCII words into before it merges characters.
-UNITS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words of printable ASCII and the letters up to U+00FF, and the units that the vocabulary cuts them into once they are in
+#: lower case, before it merges their bytes.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+UNITS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 class WordIds(dict):
@@ -47,12 +50,13 @@ class WordIds(dict):
 
     def _encoded(self, word: str) -> list[int]:
         """The word's ids. Plain words go past the tokenizer's normalization, which takes most of its time."""
-        if not word.isascii() or not word.isprintable() or "<|" in word:
+        if not PLAIN.fullmatch(word) or "<|" in word:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         ids = []
         for unit in UNITS.findall(word.lower()):
             if unit not in self.units:
-                self.units[unit] = [token.id for token in self.model.tokenize(unit)]
+                written = unit if unit.isascii() else unit.encode().decode("latin-1").translate(CHARACTERS)
+                self.units[unit] = [token.id for token in self.model.tokenize(written)]
             ids += self.units[unit]
         return ids
 

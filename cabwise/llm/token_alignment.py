@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabwise.llm.byte_level import CHARACTERS
 from cabwise.llm.packing import END_OF_TEXT, SPLIT
 from cabwise.llm.perfect_hash import PerfectHash
 from cabwise.llm.saved import saved
@@ -44,10 +45,7 @@ class Tokenizers:
         import sentencepiece
         import tiktoken
 
-        # Byte-level entries write printable bytes as themselves and all others as characters from U+0100 on.
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = (byte for byte in range(256) if byte not in set(shown))
-        byte_of = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+        byte_of = {character: byte for byte, character in CHARACTERS.items()}
         entries = {
             bytes(map(byte_of.__getitem__, name)): i
             for name, i in json.loads(first)["model"]["vocab"].items()
