@@ -137,8 +137,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .join(signatures.alias("y"), F.col("b") == F.col("y.node"))
         .where(_distance("x", "y") <= RADIUS).select("a", "b")
     )
-    sets = _shingle_sets(docs, signatures, size)
-    links = _confirmed(near, sets, percent)
+    links = _confirmed(saved(near, "near"), docs, size, percent)
     components = connected_components(links)
 
     placed = met.join(components, "node", "left").select(
@@ -146,7 +145,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     mixed_up = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_ = placed.join(mixed_up.where("low < high").select("key"), "key").select("node", "component").distinct()
-    more = _confirmed(_overlapping(sets.join(open_, "node"), percent), sets, percent)
+    more = _confirmed(_overlapping(docs, saved(open_, "open"), size, percent), docs, size, percent)
     if not more.isEmpty():
         components = connected_components(
             components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
@@ -176,29 +175,33 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return saved(full.dropDuplicates(["node"]), "shingles")
 
 
-def _overlapping(sets: DataFrame, percent: int) -> DataFrame:
+def _overlapping(docs: DataFrame, open_: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs from different components whose sets may overlap enough, judged by their rarest shingles.
 
     With shingles in one order, rarest first, two similar sets share one near the start of both: behind the first
     shared one there must still be room for the overlap that the similarity asks for. Documents that differ from their
     group in many places start with shingles of their own and so meet nobody.
     """
-    each = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    rarity = each.groupBy("shingle").agg(F.count("*").alias("times"))
-    ordered = each.join(rarity, "shingle").withColumn(
-        "at", F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
+    sets = _shingle_sets(docs, open_, size)
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    # Shingles of one document only come first in the order; they are never looked at again, only counted by the rest.
+    rarity = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    onward = Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle"))
+    ordered = each.join(rarity, "shingle").withColumn("room", F.row_number().over(onward))
+    start = ordered.join(sets.select("node", F.size("shingles").alias("size")), "node").where(
+        F.lit(100) * F.col("room") >= F.lit(percent) * F.col("size")
     )
-    start = ordered.where(F.lit(100) * (F.col("size") - F.col("at") + 1) >= F.lit(percent) * F.col("size"))
-    start = saved(start.where("times > 1").select("shingle", "node", "component", "size", "at"), "rare-shingles")
+    start = saved(start.join(open_, "node").select("shingle", "node", "component", "size", "room"), "rare-shingles")
     x, y = start.alias("x"), start.alias("y")
-    room = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) + 1
+    room = F.least("x.room", "y.room")
     enough = F.lit(100 + percent) * room >= F.lit(percent) * (F.col("x.size") + F.col("y.size"))
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough)
-    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    return saved(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "overlapping")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs whose full sets are similar enough."""
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
     common = F.pandas_udf(_common, "long")(F.col("x.shingles"), F.col("y.shingles"))
     compared = (
         pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
