@@ -125,6 +125,12 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": ids, "n": pa.array(sizes), "is_word": pa.array(np.full(len(sizes), is_word))})
 
 
+def _in_own_text(block: Block, places: np.ndarray) -> np.ndarray:
+    """For each word's entry in ``places``, how often its text has the same entry."""
+    _, which, times = np.unique(block.texts * len(block.keys) + places, return_inverse=True, return_counts=True)
+    return times[which]
+
+
 def _score(vocabulary: int, totals: tuple[int, int], mix: float):
     """Losses of a block's documents, from the counts of its words and pairs over the whole corpus."""
 
@@ -136,9 +142,12 @@ def _score(vocabulary: int, totals: tuple[int, int], mix: float):
         counts = np.concatenate([np.empty((COUNTS, 0), np.int64), *(_unpacked(*part) for part in parts)], 1)
         n_tokens = np.bincount(block.texts, minlength=len(docs))
         word, before, losses = block.chain[block.words], block.chain[block.words - 1], []
-        for (all_, ends), total in zip((counts[:2], counts[2:]), totals, strict=True):
-            chance = mix * all_[block.pairs] / np.maximum(all_ - ends, 1)[before]
-            chance += (1 - mix) * (all_[word] + 1) / (total + vocabulary)
+        in_target = pc.is_in(docs["doc_id"], rows.filter(rows["good"])["doc_id"]).to_numpy()
+        own = [_in_own_text(block, places) for places in (word, before, block.pairs, np.zeros_like(word))]
+        for (all_, ends), total, counted_in in ((counts[:2], totals[0], True), (counts[2:], totals[1], in_target[block.texts])):
+            own_word, own_before, own_pair, own_size = (part * counted_in for part in own)
+            chance = mix * (all_[block.pairs] - own_pair) / np.maximum((all_ - ends)[before] - own_before, 1)
+            chance += (1 - mix) * (all_[word] - own_word + 1) / (total - own_size + vocabulary)
             loss = np.bincount(block.texts, -np.log(chance), len(docs)) / np.maximum(n_tokens, 1)
             losses.append(pa.array(loss, mask=n_tokens == 0))
         return pa.table({
@@ -156,11 +165,12 @@ def cross_entropy_difference(docs: DataFrame, good: DataFrame, mix: float = 0.6,
     ``docs`` is counted for the background and all good documents for the target. Both models give a word the chance
     ``mix * pair / before + (1 - mix) * (word + 1) / (all + vocabulary)``: the counts of the word with the one before
     it, of the one before it with any word after it, of the word, of all words, and of the corpus's different words.
+    A document's own text is taken out of both models before it is scored, so it gains nothing from being good or long.
     ``block_words`` is the mean number of words in a block of documents.
 
     Returns ``doc_id, n_tokens, target_loss, background_loss, score``: natural-log losses a token, and the first
     less the second (lower is closer to the target). A text without words has null losses and score. Without good
-    documents the target model is uniform.
+    documents the target model is uniform. Repeated rows are scored each, and each knows the others.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     docs, good = docs.select(doc_id, "text"), good.select(doc_id).where("doc_id is not null")

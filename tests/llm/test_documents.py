@@ -129,11 +129,14 @@ def test_losses_come_from_the_counts_of_real_words_and_pairs(spark):
         word, before = Counter(w for c in own for w in c[1:]), Counter(w for c in own for w in c[:-1])
         models.append((Counter(p for c in own for p in itertools.pairwise(c)), before, word, word.total() + vocabulary))
     for i, chain in chains:
-        losses = [
-            -np.mean([np.log(mix * pair[a, b] / max(before[a], 1) + (1 - mix) * (word[b] + 1) / total)
-                      for a, b in itertools.pairwise(chain)]) if len(chain) > 1 else -1.0
-            for pair, before, word, total in models
-        ]
+        losses = []
+        for (pair, before, word, total), inside in zip(models, (i in good, True), strict=True):
+            # The models lack the document's own text.
+            own = chain if inside else []
+            pair = pair - Counter(itertools.pairwise(own))
+            before, word, total = before - Counter(own[:-1]), word - Counter(own[1:]), total - max(len(own) - 1, 0)
+            chances = [mix * pair[a, b] / max(before[a], 1) + (1 - mix) * (word[b] + 1) / total for a, b in itertools.pairwise(chain)]
+            losses.append(-np.mean(np.log(chances)) if chances else -1.0)
         expected[i].append((len(chain) - 1, *losses))
     table = spark.createDataFrame(rows, "doc_id long, text string")
     marks = spark.createDataFrame([(i,) for i in [*good, 2, None]], "doc_id long")
@@ -145,6 +148,16 @@ def test_losses_come_from_the_counts_of_real_words_and_pairs(spark):
         assert all(np.allclose(sorted(found[i]), sorted(expected[i])) for i in expected)
 
 
+def test_good_text_scores_alike_inside_and_outside_the_target(spark):
+    rng = random.Random(11)
+    some, other = prose(rng, 400).split(" "), prose(rng, 400).split(" ")
+    rows = [(i, " ".join(rng.choices(some if i % 2 else other, k=60))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = cross_entropy_difference(table, table.where("doc_id % 4 = 1"))
+    inside, outside, bad = (scores.where(f"doc_id % 4 in ({of})").agg(F.avg("score")).first()[0] for of in ("1", "3", "0, 2"))
+    assert abs(inside - outside) < 0.1 * (bad - inside)
+
+
 def test_benchmark_items_are_found_whole_and_slightly_changed(spark, docs, empty):
     rng = random.Random(8)
     items = [(i, prose(rng, 30 + i)) for i in range(20)] + [(20, None), (21, "too short")]
