@@ -76,6 +76,16 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, follow: np.ndarray) ->
     return both / (1 + both)
 
 
+def _all_marginals(weights: np.ndarray, ids: np.ndarray, lengths: np.ndarray, follow: np.ndarray) -> np.ndarray:
+    """:func:`marginals` of many texts, some hundred at a time to save memory."""
+    found, end = np.empty(len(ids)), 0
+    for at in range(0, len(lengths), 500):
+        own = lengths[at : at + 500]
+        begin, end = end, end + int(own.sum())
+        found[begin:end] = marginals(weights[ids[begin:end]], own, follow)
+    return found
+
+
 def worst_passage(chance: np.ndarray, words: int = PASSAGE) -> float:
     """The most toxic words to be expected in ``words`` consecutive words of one text."""
     sums = np.concatenate(([0.0], np.cumsum(chance)))
@@ -91,40 +101,43 @@ def telling_words(inside: np.ndarray, everywhere: np.ndarray, share: float, leas
 def train(texts: list[np.ndarray], labels: list[int], steps: int = 15) -> tuple[np.ndarray, np.ndarray, Tagger]:
     """Fits the field by gradient ascent on the tokens' likelihood, then the document score.
 
-    Each text is given as the hashes of its words. Returns the hashes of all known words, their weights, and a tagger
+    Each text is given as the hashes of its words; the list is emptied. Returns the hashes of all known words, their weights, and a tagger
     that lacks only the words themselves.
     """
     toxic = np.array(labels, float)
     lengths = np.array([len(words) for words in texts], np.int64)
     hashes, word = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_inverse=True)
-    text = np.repeat(np.arange(len(texts)), lengths)
-    once = np.unique(text * len(hashes) + word)
+    texts.clear()  # from here on, words are small numbers
+    word, text = word.astype(np.int32), np.repeat(np.arange(len(toxic), dtype=np.int32), lengths)
+    once = np.unique(text * np.int64(len(hashes)) + word)
     everywhere = np.bincount(once % max(len(hashes), 1), minlength=len(hashes))
     inside = np.bincount(once % max(len(hashes), 1), toxic[once // max(len(hashes), 1)], len(hashes))
     telling = telling_words(inside, everywhere, toxic.mean() if len(toxic) else 0.0)
     known = (everywhere >= 5) | telling
-    ids = np.where(known, np.cumsum(known), 0)[word]
-    tags = toxic[text] * telling[word]
+    ids = np.where(known, np.cumsum(known), 0).astype(np.int32)[word]
+    tags = (toxic > 0)[text] & telling[word]
     del word, text, once
     parts = np.array([min(PART, n - at) for n in lengths.tolist() for at in range(0, n, PART)], np.int64)
-    first = np.zeros(len(ids), bool)
-    first[np.cumsum(parts) - parts] = True
+    within = np.ones(len(ids), bool)
+    within[np.cumsum(parts) - parts] = False
+    within = within[1:]
     seen = np.maximum(np.bincount(ids, minlength=int(known.sum()) + 1), 1)
     marked = np.bincount(ids, tags, minlength=len(seen))
     # Start from each word's own odds, with a thousandth of a toxic occurrence added.
     weights, follow = np.log((marked + 0.001) / (seen - marked + 1)), np.zeros((2, 2))
-    chance = marginals(weights[ids], parts, follow)
+    chance = _all_marginals(weights, ids, parts, follow)
     for step in range(steps if len(ids) else 0):
         # Each word's mean residual is its own step.
-        residual = np.bincount(ids, tags - chance, minlength=len(weights)) / seen
+        residual = (marked - np.bincount(ids, chance, minlength=len(weights))) / seen
         weights += np.clip(4.0 * residual, -0.5, 0.5)
-        previous, now = np.roll(tags, 1)[~first], tags[~first]
-        expected, expected_now = np.roll(chance, 1)[~first], chance[~first]
+        previous, now = tags[:-1][within], tags[1:][within]
+        expected, expected_now = chance[:-1][within], chance[1:][within]
         for a in (0, 1):
-            real = np.mean((previous == a) & (now == 1)) if len(now) else 0.0
-            model = np.mean(np.abs(1 - a - expected) * expected_now) if len(now) else 0.0
+            real = np.mean((previous == a) & now) if len(now) else 0.0
+            model = np.dot(expected if a else 1 - expected, expected_now) / len(now) if len(now) else 0.0
             follow[a, 1] += 2.0 * (real - model)
-        chance = marginals(weights[ids], parts, follow)
+        del expected, expected_now
+        chance = _all_marginals(weights, ids, parts, follow)
     ends = np.cumsum(lengths)
     amount = np.log1p([worst_passage(chance[end - n : end]) for n, end in zip(lengths, ends, strict=True)])
     return hashes[known], weights[1:], Tagger({}, float(weights[0]), follow, _logistic(amount, toxic))
@@ -188,8 +201,9 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 4000, m
     )
     # Only numbers reach the driver, and the words that the tagger knows.
     rows = sorted(sample.mapInPandas(_hashed, "place long, toxic int, words binary").collect())
-    texts = [np.frombuffer(row["words"], np.int64) for row in rows]
-    hashes, weights, tagger = train(texts, [int(row["toxic"] > 0) for row in rows])
+    texts, toxic = [np.frombuffer(row["words"], np.int64) for row in rows], [int(row["toxic"] > 0) for row in rows]
+    del rows
+    hashes, weights, tagger = train(texts, toxic)
     names = dict(sample.mapInPandas(_named(hashes), "hash long, word string").distinct().collect())
     return tagger._replace(words={names[h]: w for h, w in zip(hashes.tolist(), weights.tolist(), strict=True)})
 
