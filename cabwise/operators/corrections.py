@@ -9,7 +9,7 @@ message list is ever gathered per order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.config import RAW_COLUMNS
@@ -73,3 +73,32 @@ def merge_corrections(raw: DataFrame, updates: DataFrame) -> DataFrame:
     merged = base.join(current, "order_id", "left")
     values = {f: F.coalesce(F.col(f"new_{f}"), F.col(f)).alias(f) for f in CORRECTED_FIELDS}
     return merged.select(*[values.get(c, F.col(c)) for c in RAW_COLUMNS], "last_update_id")
+
+
+def booking_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that a booking has had under the feed, with the time it was valid.
+
+    Version 0 is the booking as exported; each message of its order, by ``updated_at`` and then ``update_id``, starts
+    the next version, also one that changes nothing or is replaced at once. ``valid_from`` is null for version 0 and
+    ``valid_to`` for the last. Bookings that share an ``order_id`` each have their own versions; messages for unknown
+    orders fall away (see :func:`unknown_order_updates`).
+    """
+    so_far = Window.partitionBy("order_id").orderBy("updated_at", "update_id")
+    at = F.col("updated_at").cast("timestamp_ntz")
+    states = distinct_updates(updates).select(
+        "order_id", F.row_number().over(so_far).alias("version"), at.alias("valid_from"),
+        F.lead(at).over(so_far).alias("valid_to"), "update_id",
+        *[F.last(f, ignorenulls=True).over(so_far).alias(f"new_{f}") for f in CORRECTED_FIELDS],
+    )
+    # The first message also ends the booking's own version.
+    columns = [c for c in states.columns if c != "order_id"]
+    before = {"version": F.lit(0), "valid_to": F.col("valid_from")}
+    state = F.struct(*columns)
+    original = F.struct(*[before.get(c, F.lit(None)).cast(states.schema[c].dataType).alias(c) for c in columns])
+    entries = F.when(F.col("version") == 1, F.array(original, state)).otherwise(F.array(state))
+    joined = distinct_bookings(raw).join(states.select("order_id", F.inline(entries)), "order_id", "left")
+    values = {f: F.coalesce(F.col(f"new_{f}"), F.col(f)).alias(f) for f in CORRECTED_FIELDS}
+    return joined.select(
+        "order_id", F.coalesce("version", F.lit(0)).alias("version"), "valid_from", "valid_to", "update_id",
+        *[values.get(c, F.col(c)) for c in RAW_COLUMNS if c != "order_id"],
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabwise.operators import approximate, cleaning, corrections, learning, profiling
-from cabwise.plans import driver_time, patterns
+from cabwise.plans import driver_comparison, driver_time, patterns
 from cabwise.plans import insights as I
 from cabwise.plans import reports as R
 from cabwise.plans.daily_trips import DailyTrips, refresh_trips, store_trips
@@ -353,3 +353,18 @@ def corrected_trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table, raw = DailyTrips.create(spark, new_run_dir(spark, "daily_trips")), read_bookings(spark, data_dir)
     store_trips(table, raw)
     return refresh_trips(table, raw, read_booking_updates(spark, data_dir))
+
+
+def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that the correction feed gave each booking."""
+    return corrections.booking_history(read_bookings(spark, data_dir), read_booking_updates(spark, data_dir))
+
+
+def cohort_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cancellers' daily orders differ from those of others by more than chance."""
+    return driver_comparison.cohort_difference_intervals(written_trips(spark, data_dir))
+
+
+def matched_driver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellers next to other drivers with as many working days and airport requests."""
+    return driver_comparison.matched_driver_comparison(trips_from(spark, data_dir))

@@ -53,6 +53,16 @@ def write_merged_bookings(spark: SparkSession, data_dir: str, output_dir: str |
     return _write_read(spark, corrections.merge_corrections(raw, updates), os.path.join(target, "bookings"))
 
 
+def write_booking_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every state that the correction feed gave each booking, and the updates for unknown orders."""
+    target = _target(spark, output_dir, "booking_history")
+    raw, updates = read_bookings(spark, data_dir), read_booking_updates(spark, data_dir)
+    corrections.unknown_order_updates(raw, updates).write.mode("overwrite").parquet(
+        os.path.join(target, "unknown_order_updates")
+    )
+    return _write_read(spark, corrections.booking_history(raw, updates), os.path.join(target, "history"))
+
+
 def write_ingested_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse CSV export lines: write typed raw bookings and the quarantined malformed lines."""
     target = _target(spark, output_dir, "csv_ingest")
