@@ -27,12 +27,15 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not among the rejected ones, which stand in ``doc_id``."""
-    rejected = rejected.select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", _row()).join(rejected, "_row", "left_anti").select(docs.columns)
+    rejected = rejected.select(F.col("doc_id").alias("row")).distinct()
+    return docs.join(rejected, _row() == rejected["row"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the toxicity tagger, trained on all labels, holds for toxic."""
+    """Drops documents that the toxicity tagger, trained on all labels, holds for toxic.
+
+    Null and empty texts hold no toxic words and stay; a repeated row is judged like the first.
+    """
     tagger = fit_tagger(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return _without(docs, score_toxicity(_rows(docs), tagger).where("predicted = 1"))
 
@@ -53,19 +56,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops documents that hold a benchmark item, with all their repeated rows; null and empty texts hold none."""
     return _without(docs, find_benchmark_items(_rows(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces personal data in the texts; ``n_chars`` follows the new text."""
+    """Replaces personal data in the texts; ``n_chars`` follows the new text.
+
+    Every row stays, repeated ones included; a null text stays null.
+    """
     text = F.col("text")
     clean = docs.withColumn("text", masked(text, personal_spans(text, fit_shapes(docs))))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the tokens of what is left into training sequences."""
+    """Packs the tokens of what is left into training sequences; a null or empty text is one end token."""
     return pack_documents(docs)
 
 

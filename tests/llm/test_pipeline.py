@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import drop_contaminated, drop_near_duplicates, drop_toxic
+from corpus_pipeline import STAGES, drop_contaminated, drop_near_duplicates, drop_toxic, mask_personal_data, run
 from tests.llm.rows import prose
 
 
@@ -26,3 +26,27 @@ def test_verdicts_hold_for_rows_and_not_for_ids(spark, scratch_dir):
     assert left(drop_contaminated, [*fine, (None, f"{toxic[0]} {item}"), (400, f"{item} {toxic[1]}")]) == fine
     copies = [(None, clean), (None, other), (401, other), (500, toxic[0]), (400, toxic[0])]
     assert left(drop_near_duplicates, [*fine, *copies]) == sorted([*fine, (400, toxic[0])], key=str)
+
+
+def test_all_stages_run_on_odd_rows(spark, scratch_dir):
+    # Made-up insults, address and benchmark item.
+    rng = random.Random(11)
+    item, copied, mail = prose(rng, 40), prose(rng, 60), "jo.doe@mail.example.org"
+    texts = [f"{prose(rng, 20)} zork blarg {prose(rng, 20)}" if i % 3 == 0 else prose(rng, 42) for i in range(240)]
+    labels = [(i, int(i % 3 == 0)) for i in range(240)]
+    texts += [None, "", copied, copied, f"{prose(rng, 9)} {item}", f"{prose(rng, 30)} {mail} {prose(rng, 30)}"]
+    rows = [(i, text, "en", "src", len(text or ""), 7, "x") for i, text in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row long, _row string"
+    documents = spark.createDataFrame([*rows, rows[1]], schema)
+    documents.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+
+    kept = {r["doc_id"] for r in run(spark, scratch_dir).collect()}
+    assert kept == {i for i in range(240) if i % 3} | {240, 241, 242, 245}
+    masked = {r["doc_id"]: r for r in mask_personal_data(spark, documents, scratch_dir).collect()}
+    assert mail not in masked[245]["text"] and masked[245]["n_chars"] == len(masked[245]["text"])
+    assert masked[2]["text"] == texts[2] and (masked[2]["row"], masked[2]["_row"]) == (7, "x")
+    for name, stage in STAGES:
+        none = stage(spark, documents.limit(0), scratch_dir)
+        assert none.count() == 0 and (name == "packing" or none.columns == documents.columns)
