@@ -208,6 +208,13 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, most_documents: int = 4000, m
     return tagger._replace(words={names[h]: w for h, w in zip(hashes.tolist(), weights.tolist(), strict=True)})
 
 
+def _slices(batches: Iterator[pd.DataFrame], most_chars: int = 8_000_000) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in runs of about ``most_chars`` characters, so that long texts don't fill the memory."""
+    for batch in batches:
+        run = np.cumsum([len(text or "") for text in batch["text"]]) // most_chars
+        yield from (rows for _, rows in batch.groupby(run))
+
+
 def score_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFrame:
     """``doc_id, score, predicted, spans`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -219,7 +226,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataF
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, other, follow, (intercept, slope) = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [text or "" for text in batch["text"]]
             parts, lengths = [], []
             for text in texts:
