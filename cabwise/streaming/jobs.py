@@ -3,10 +3,10 @@
 Each ``start_*`` function starts a query and returns its ``StreamingQuery``;
 the matching ``read_*`` function reads the current result. All of them:
 
-* remove rows repeated in all ten raw columns across every micro-batch
-  (``dropDuplicates`` keeps the seen rows in the checkpointed state store; the
-  RocksDB state store provider keeps that state off the heap at scale);
 * apply the batch cleaning rules, which look at one row at a time;
+* count rows repeated in all ten raw columns once across every micro-batch: the
+  checkpointed state keeps a 128-bit fingerprint of each row that the job needs;
+* keep their state in RocksDB, off the heap, unless the session names another store;
 * write through an exactly-once sink: Spark's file sink, or an
   :class:`UpsertTable` fed by ``foreachBatch``.
 
@@ -17,8 +17,9 @@ to process what has landed and stop, or ``{"processingTime": "1 minute"}``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,27 +27,55 @@ from cabwise.config import DEFAULT, RAW_COLUMNS, TRIP_COLUMNS, StudyConfig
 from cabwise.functions import predicates as P
 from cabwise.functions.timestamps import instant_to_wall_clock, parse_day_first, wall_clock_instant
 from cabwise.operators import cohorts as C
-from cabwise.operators.cleaning import clean_rows, reject_reason
+from cabwise.operators.cleaning import derive_trip_columns, reject_reason
 from cabwise.operators.corrections import CORRECTED_FIELDS
 from cabwise.operators.ranking import top_k
 from cabwise.plans.reports import TOP
+from cabwise.session import STATE_CONF, fill_unset
 from cabwise.sources import csv_lines
 from cabwise.streaming.sinks import UpsertTable
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+FINGERPRINT = ("row_hash", "row_hash_2")
+
+
+def with_fingerprint(raw_stream: DataFrame) -> DataFrame:
+    """Raw rows with two 64-bit hashes over all ten columns, equal for equal rows only.
+
+    Spark's hash passes over nulls, so each column's null flag is hashed beside its value.
+    """
+    parts = [part for c in RAW_COLUMNS for part in (F.col(c), F.isnull(c))]
+    hashes = (F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts))
+    return raw_stream.select(*RAW_COLUMNS, *[h.alias(name) for h, name in zip(hashes, FINGERPRINT)])
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Rows whose fingerprint no earlier row had, in this micro-batch or before; the fingerprint is dropped."""
+    return rows.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+
+
 def distinct_rows(raw_stream: DataFrame) -> DataFrame:
     """Raw stream rows, each distinct ten-column row once however far apart its copies arrive."""
-    return raw_stream.select(*RAW_COLUMNS).dropDuplicates(list(RAW_COLUMNS))
+    return first_arrivals(with_fingerprint(raw_stream))
 
 
-def trips_stream(raw_stream: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Clean trips as a stream: cross-batch de-duplication, then the batch cleaning rules."""
-    return clean_rows(distinct_rows(raw_stream), cfg).select(*TRIP_COLUMNS)
+def trips_stream(raw_stream: DataFrame, cfg: StudyConfig = DEFAULT, condition: Column | None = None,
+                 columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Clean trips as a stream, each distinct raw row once: the ``columns`` of those that pass ``condition``.
+
+    Copies of a row pass or fail together, so rows that are not wanted leave before the de-duplication and take no state.
+    """
+    valid = with_fingerprint(raw_stream).filter(reject_reason(cfg).isNull())
+    trips = derive_trip_columns(valid, cfg, keep=FINGERPRINT)
+    if condition is not None:
+        trips = trips.filter(P.flag(condition))
+    return first_arrivals(trips.select(*columns, *FINGERPRINT))
 
 
 def _start(df: DataFrame, checkpoint_dir: str, trigger: dict | None, mode: str, sink) -> StreamingQuery:
+    fill_unset(df.sparkSession, STATE_CONF)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
     return sink(writer)
@@ -201,7 +230,7 @@ def start_daily_orders_per_driver(raw_stream: DataFrame, output_dir: str, checkp
     every date of a driver whose first airport cancellation just arrived.
     """
     counts = (
-        trips_stream(raw_stream, cfg)
+        trips_stream(raw_stream, cfg, columns=["pickup_date", "driver_id", "status", "drop_loc", "cancelled_by"])
         .groupBy("pickup_date", "driver_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.count_if(P.flag(P.adc(cfg))).alias("adc"))
     )
