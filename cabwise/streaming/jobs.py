@@ -126,8 +126,7 @@ def start_airport_driver_cancellations_by_pickup(raw_stream: DataFrame, output_d
                                                  cfg: StudyConfig = DEFAULT) -> StreamingQuery:
     """Keep airport driver cancellations per pickup place current; the ranking is cut when read."""
     counts = (
-        trips_stream(raw_stream, cfg)
-        .filter(P.flag(P.adc(cfg)))
+        trips_stream(raw_stream, cfg, P.adc(cfg), ["pickup_loc"])
         .groupBy("pickup_loc")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )

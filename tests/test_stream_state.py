@@ -37,3 +37,9 @@ def test_daily_orders_keep_their_state_off_the_heap(spark, scratch_dir):
     assert state["numRowsUpdated"] == 6  # not the copy, nor the rejected row
     expected = R.daily_orders_per_driver(clean_trips(spark.createDataFrame(ROWS, RAW_SCHEMA)))
     assert _same(S.read_daily_orders_per_driver(spark, out), expected)
+
+
+def test_pickup_counts_keep_only_airport_driver_cancellations(spark, scratch_dir):
+    out, state = _deduplication(spark, scratch_dir, S.start_airport_driver_cancellations_by_pickup)
+    assert state["numRowsUpdated"] == 1
+    assert [tuple(r) for r in S.read_airport_driver_cancellations_by_pickup(spark, out).collect()] == [("North", 1)]
