@@ -108,8 +108,7 @@ def start_cancellations_by_party(raw_stream: DataFrame, output_dir: str, checkpo
                                  trigger: dict | None = None, cfg: StudyConfig = DEFAULT) -> StreamingQuery:
     """Keep cancellations per cancelling party current in the upsert table at ``output_dir``."""
     counts = (
-        trips_stream(raw_stream, cfg)
-        .filter(P.flag(P.cancelled(cfg)))
+        trips_stream(raw_stream, cfg, P.cancelled(cfg), ["cancelled_by"])
         .groupBy("cancelled_by")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )

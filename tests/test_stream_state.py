@@ -43,3 +43,9 @@ def test_pickup_counts_keep_only_airport_driver_cancellations(spark, scratch_dir
     out, state = _deduplication(spark, scratch_dir, S.start_airport_driver_cancellations_by_pickup)
     assert state["numRowsUpdated"] == 1
     assert [tuple(r) for r in S.read_airport_driver_cancellations_by_pickup(spark, out).collect()] == [("North", 1)]
+
+
+def test_party_counts_keep_only_cancellations(spark, scratch_dir):
+    out, state = _deduplication(spark, scratch_dir, S.start_cancellations_by_party)
+    assert state["numRowsUpdated"] == 4
+    assert [tuple(r) for r in S.read_cancellations_by_party(spark, out).collect()] == [("driver", 3), ("customer", 1)]
