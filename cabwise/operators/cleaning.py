@@ -8,10 +8,11 @@ Order of work, as the study defines it:
 3. parse the three times, derive duration and calendar features, drop the start
    and drop times and keep the status as text.
 
-The whole-row de-duplication is the one wide shuffle of cleaning. Spark runs it as
-a partial aggregate before the exchange, so a row repeated many times is collapsed
-on the map side and never piles up in one task. Pay for it once: callers that run
-many reports should persist or write the result of :func:`clean_trips`.
+The whole-row de-duplication is the one wide shuffle of cleaning. Rows are dealt out
+by ``order_id`` first and compared afterwards, so a task holds the different rows of
+one shuffle partition, however large the input files are; copies of a row take no
+memory. Pay for it once: callers that run many reports should persist or write the
+result of :func:`clean_trips`.
 """
 
 from __future__ import annotations
@@ -29,18 +30,19 @@ CANCELLED_WITH_DROP = "cancelled_with_drop_time"
 COMPLETED_WITH_CANCELLER = "completed_with_canceller"
 
 
+def _by_order(raw: DataFrame) -> DataFrame:
+    """The raw columns, with all rows of an order in one partition."""
+    return require_columns(raw, RAW_COLUMNS, "bookings").select(*RAW_COLUMNS).repartition("order_id")
+
+
 def distinct_bookings(raw: DataFrame) -> DataFrame:
     """Raw bookings with rows repeated in all ten columns removed (nulls compare equal)."""
-    return require_columns(raw, RAW_COLUMNS, "bookings").select(*RAW_COLUMNS).distinct()
+    return _by_order(raw).distinct()
 
 
 def counted_bookings(raw: DataFrame) -> DataFrame:
     """Distinct raw rows with ``copies``, the number of times each arrived."""
-    return (
-        require_columns(raw, RAW_COLUMNS, "bookings")
-        .groupBy(*RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    return _by_order(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def reject_reason(cfg: StudyConfig = DEFAULT) -> Column:

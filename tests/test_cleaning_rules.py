@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cabwise.operators import cleaning
 from cabwise.operators.cleaning import cleaning_audit, clean_trips, conflicting_order_ids, quarantine
 from tests.edge_rows import RAW_SCHEMA, edge_bookings
 
@@ -59,3 +60,10 @@ def test_audit_counts_drivers_once_across_many_rows(spark):
     audit = cleaning_audit(spark.createDataFrame(rows, RAW_SCHEMA)).first()
     assert (audit.raw_rows, audit.clean_rows, audit.adc, audit.adc_no_driver) == (53, 53, 51, 1)
     assert (audit.known_drivers, audit.all_day_cohort_drivers, audit.afternoon_cohort_drivers) == (2, 1, 1)
+
+
+def test_rows_are_compared_after_they_are_dealt_out_by_order(spark):
+    # Comparing them before would hold a whole input split in the memory of one task.
+    for rows in (cleaning.distinct_bookings(edge_bookings(spark)), cleaning.counted_bookings(edge_bookings(spark))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(order_id" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
