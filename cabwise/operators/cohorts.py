@@ -24,6 +24,10 @@ from cabwise.config import DEFAULT, StudyConfig
 from cabwise.functions import predicates as P
 from cabwise.functions.aggregates import count_distinct_with_null
 
+# Flags of trips whose driver is in a cohort, see :func:`with_cohorts`.
+BY_CANCELLER = "by_canceller"
+BY_AFTERNOON_CANCELLER = "by_afternoon_canceller"
+
 CANCELLERS = "cancellers"
 NON_CANCELLERS = "non_cancellers"
 
@@ -83,8 +87,25 @@ def orders_not_of(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     return known.select(*trips.columns).unionByName(trips.filter(F.col("driver_id").isNull()))
 
 
-def cohort_with_driverless(trips: DataFrame, drivers: DataFrame, condition: Column) -> DataFrame:
+def with_cohorts(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Trips with a flag for each driver cohort, from one join.
+
+    Written once, they spare every later cohort report its own join: the functions below use the flags where they exist.
+    """
+    cancelled = trips.filter(P.flag(P.adc(cfg)) & F.col("driver_id").isNotNull())
+    drivers = cancelled.groupBy("driver_id").agg(F.max(P.flag(P.afternoon(cfg))).alias(BY_AFTERNOON_CANCELLER))
+    known = trips.filter(F.col("driver_id").isNotNull()).join(_shuffled_apart(drivers), "driver_id", "left").select(
+        *trips.columns, F.col(BY_AFTERNOON_CANCELLER).isNotNull().alias(BY_CANCELLER),
+        F.coalesce(BY_AFTERNOON_CANCELLER, F.lit(False)).alias(BY_AFTERNOON_CANCELLER),
+    )
+    nobody = {flag: F.lit(False) for flag in (BY_CANCELLER, BY_AFTERNOON_CANCELLER)}
+    return known.unionByName(trips.filter(F.col("driver_id").isNull()).withColumns(nobody))
+
+
+def cohort_with_driverless(trips: DataFrame, drivers: DataFrame, condition: Column, flag: str = "") -> DataFrame:
     """Trips of ``drivers`` plus the driverless trips that pass ``condition``; repeats stay."""
+    if flag in trips.columns:
+        return trips.filter(F.col(flag) | (F.col("driver_id").isNull() & P.flag(condition)))
     driverless = trips.filter(F.col("driver_id").isNull() & P.flag(condition))
     return orders_of(trips, drivers).unionByName(driverless)
 
@@ -100,17 +121,19 @@ def drop_class(cfg: StudyConfig = DEFAULT) -> Column:
 def afternoon_cohort(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """All trips of afternoon airport cancellers, plus such cancellations with no driver, with ``drop_class``."""
     condition = P.adc(cfg) & P.afternoon(cfg)
-    cohort = cohort_with_driverless(trips, afternoon_canceller_drivers(trips, cfg), condition)
+    cohort = cohort_with_driverless(trips, afternoon_canceller_drivers(trips, cfg), condition, BY_AFTERNOON_CANCELLER)
     return cohort.withColumn("drop_class", drop_class(cfg))
 
 
 def canceller_orders(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Trips of cancellers, plus airport driver cancellations that name no driver."""
-    return cohort_with_driverless(trips, canceller_drivers(trips, cfg), P.adc(cfg))
+    return cohort_with_driverless(trips, canceller_drivers(trips, cfg), P.adc(cfg), BY_CANCELLER)
 
 
 def non_canceller_orders(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Trips of drivers who never cancelled an airport trip, and every driverless trip."""
+    if BY_CANCELLER in trips.columns:
+        return trips.filter(~F.col(BY_CANCELLER))
     return orders_not_of(trips, canceller_drivers(trips, cfg))
 
 
@@ -132,8 +155,11 @@ def daily_series(trips: DataFrame, fulfilled_only: bool = False, cfg: StudyConfi
     One join labels every trip (a driverless airport driver cancellation belongs
     to both cohorts) and one aggregate computes both series.
     """
-    marked = mark_members(trips.select("driver_id", "pickup_date", "status", "drop_loc", "cancelled_by"),
-                          canceller_drivers(trips, cfg), "in_d")
+    columns = ["driver_id", "pickup_date", "status", "drop_loc", "cancelled_by"]
+    if BY_CANCELLER in trips.columns:
+        marked = trips.select(*columns, F.col(BY_CANCELLER).alias("in_d"))
+    else:
+        marked = mark_members(trips.select(*columns), canceller_drivers(trips, cfg), "in_d")
     in_d = F.col("in_d")
     if fulfilled_only:
         keep = P.no_canceller()

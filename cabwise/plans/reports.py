@@ -245,18 +245,27 @@ def non_canceller_orders(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
 def canceller_fulfilled_orders(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Cancellers' orders that name no cancelling party, whatever their status."""
     rows = trips.filter(P.no_canceller())
+    if C.BY_CANCELLER in trips.columns:
+        return rows.filter(C.BY_CANCELLER).select(*FULFILLED_COLUMNS)
     return C.orders_of(rows, C.canceller_drivers(trips, cfg)).select(*FULFILLED_COLUMNS)
 
 
 def non_canceller_fulfilled_orders(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Other drivers' and driverless orders that name no cancelling party."""
     rows = trips.filter(P.no_canceller())
+    if C.BY_CANCELLER in trips.columns:
+        return rows.filter(~F.col(C.BY_CANCELLER)).select(*FULFILLED_COLUMNS)
     return C.orders_not_of(rows, C.canceller_drivers(trips, cfg)).select(*FULFILLED_COLUMNS)
 
 
+def daily_values(series: DataFrame) -> DataFrame:
+    """A daily series of both cohorts as a report, on the dates cancellers worked."""
+    return C.series_on_canceller_dates(series).select("pickup_date", "variable", "value")
+
+
 def daily_orders_per_driver(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Orders per active driver per day for both cohorts, on the dates cancellers worked."""
-    return C.series_on_canceller_dates(C.daily_series(trips, False, cfg)).select("pickup_date", "variable", "value")
+    return daily_values(C.daily_series(trips, False, cfg))
 
 
 def mean_daily_orders_per_driver(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -266,7 +275,7 @@ def mean_daily_orders_per_driver(trips: DataFrame, cfg: StudyConfig = DEFAULT) -
 
 def daily_fulfilled_per_driver(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Fulfilled orders per active driver per day for both cohorts, on the cancellers' dates."""
-    return C.series_on_canceller_dates(C.daily_series(trips, True, cfg)).select("pickup_date", "variable", "value")
+    return daily_values(C.daily_series(trips, True, cfg))
 
 
 def mean_daily_fulfilled_per_driver(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -274,6 +283,12 @@ def mean_daily_fulfilled_per_driver(trips: DataFrame, cfg: StudyConfig = DEFAULT
     return C.series_means(C.daily_series(trips, True, cfg))
 
 
+# The daily report and the report of means that one series gives; whether it counts fulfilled trips only.
+SERIES_REPORTS = {
+    ("daily_orders_per_driver", "mean_daily_orders_per_driver"): False,
+    ("daily_fulfilled_per_driver", "mean_daily_fulfilled_per_driver"): True,
+}
+
 # Report names in study order, mapped to their functions of trips.
 STUDY_REPORTS = {
     "cancellations_by_party": cancellations_by_party,

@@ -2,7 +2,9 @@
 
 The distinct bookings are written once with their number of copies; trips, the
 quarantine and the audit all start from them, so the whole-row de-duplication is
-paid once, and every report starts from a short, fault-tolerant lineage. Each report
+paid once, and every report starts from a short, fault-tolerant lineage. What several
+reports need is also written once: the driver cohort of each trip, and the daily series
+of which one report shows the days and another the means. Each report
 is written under its own name; the returned table counts each report's rows from
 its written files.
 """
@@ -15,10 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.operators.cleaning import audit_counted, clean_rows, counted_bookings, rejected_rows
-from cabwise.plans.reports import STUDY_REPORTS
+from cabwise.operators.cohorts import daily_series, series_means, with_cohorts
+from cabwise.plans.reports import SERIES_REPORTS, STUDY_REPORTS, daily_values
 from cabwise.sources.tables import read_bookings
 from cabwise.storage import new_run_dir
 
+#: Reports about driver cohorts, and the columns of trips that they need.
+COHORT_REPORTS = {name for name in STUDY_REPORTS if name.startswith("afternoon_cohort_") or "canceller_" in name}
+COHORT_TRIP_COLUMNS = [
+    "order_id", "driver_id", "status", "cancelled_by", "drop_loc", "travel_distance", "duration_seconds", "time_taken",
+    "part_of_day", "pickup_date",
+]
+
 
 def run_report_suite(spark: SparkSession, raw: DataFrame, output_dir: str) -> DataFrame:
     """Write ``trips``, every study report and ``cleaning_audit`` under ``output_dir``.
@@ -32,10 +42,21 @@ def run_report_suite(spark: SparkSession, raw: DataFrame, output_dir: str) -> Da
     trips = spark.read.parquet(trips_path)
     audit_counted(distinct).write.mode("overwrite").parquet(os.path.join(output_dir, "cleaning_audit"))
     rejected_rows(distinct).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(output_dir, name)
+        table.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    marked = written(with_cohorts(trips.select(*COHORT_TRIP_COLUMNS)), "cohort_trips")
+    reports = {name: report(marked if name in COHORT_REPORTS else trips) for name, report in STUDY_REPORTS.items()}
+    for (days, means), fulfilled in SERIES_REPORTS.items():
+        series = written(daily_series(marked, fulfilled), f"{days}_series")
+        reports |= {days: daily_values(series), means: series_means(series)}
     counts = []
-    for name, report in STUDY_REPORTS.items():
+    for name, report in reports.items():
         path = os.path.join(output_dir, name)
-        report(trips).write.mode("overwrite").parquet(path)
+        report.write.mode("overwrite").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"))
     result = counts[0]
