@@ -42,7 +42,7 @@ FINGERPRINT = ("row_hash", "row_hash_2")
 
 
 def with_fingerprint(raw_stream: DataFrame) -> DataFrame:
-    """Raw rows with two 64-bit hashes over all ten columns, equal for equal rows only.
+    """Raw rows with two 64-bit hashes over all ten columns; two different rows share both by a chance of 2^-128.
 
     Spark's hash passes over nulls, so each column's null flag is hashed beside its value.
     """
