@@ -40,7 +40,7 @@ class WordIds(dict):
     def __init__(self, tokenizer, end_id: int):
         super().__init__({b"": 0})
         self.tokenizer, self.model, self.new = tokenizer, tokenizer.model, []
-        self.units: dict[str, list[int]] = {}
+        self.units: dict[str, tuple[int, ...]] = {}
         self.ids, self.starts = np.array([end_id], "<u4"), np.array([0, 1])
 
     def __missing__(self, word: bytes) -> int:
@@ -48,17 +48,22 @@ class WordIds(dict):
         self.new.append(word.decode("utf-8", "replace"))
         return number
 
-    def _encoded(self, word: str) -> list[int]:
-        """The word's ids. Plain words go past the tokenizer's normalization, which takes most of its time."""
+    def _unit(self, unit: str) -> tuple[int, ...]:
+        if unit not in self.units:
+            written = unit if unit.isascii() else unit.encode().decode("latin-1").translate(CHARACTERS)
+            self.units[unit] = tuple([token.id for token in self.model.tokenize(written)])
+        return self.units[unit]
+
+    def _encoded(self, word: str) -> tuple[int, ...]:
+        """The word's ids. Plain words go past the tokenizer's normalization, which takes most of its time.
+
+        Words that are one unit share its ids, and tuples of numbers cost the garbage collector nothing.
+        """
+        if word.isascii() and word.isalpha():
+            return self._unit(word.lower())
         if not PLAIN.fullmatch(word) or "<|" in word:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for unit in UNITS.findall(word.lower()):
-            if unit not in self.units:
-                written = unit if unit.isascii() else unit.encode().decode("latin-1").translate(CHARACTERS)
-                self.units[unit] = [token.id for token in self.model.tokenize(written)]
-            ids += self.units[unit]
-        return ids
+            return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return tuple(chain.from_iterable(map(self._unit, UNITS.findall(word.lower()))))
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by the end token, and where each text's ids begin."""

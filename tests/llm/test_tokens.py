@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -12,7 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from cabwise.llm.length_buckets import binary_lengths, length_buckets
+from cabwise.llm.length_buckets import WordIds, binary_lengths, length_buckets
 from cabwise.llm.perfect_hash import PerfectHash
 from cabwise.llm.token_alignment import align_tokens
 from tests.llm.rows import SCHEMA, documents
@@ -68,6 +69,13 @@ def test_sequences_spell_the_documents(docs, empty):
     assert length_buckets(empty).count() == 0
 
 
+def test_known_words_are_no_work_for_the_garbage_collector():
+    words = WordIds(vocabulary("word_bpe_49k.json"), 1)
+    words.of(["One two's thr33 ünï, ONE"])
+    gc.collect()
+    assert len(words.units) > 5 and not any(map(gc.is_tracked, words.units.values()))
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(3).integers(0, 2**32, 50_000))
     function = PerfectHash.of(keys)
