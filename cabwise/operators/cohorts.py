@@ -87,14 +87,21 @@ def orders_not_of(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     return known.select(*trips.columns).unionByName(trips.filter(F.col("driver_id").isNull()))
 
 
-def with_cohorts(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def cohort_drivers(trips: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Every canceller as ``driver_id``, with whether one of the cancellations was in the afternoon."""
+    cancelled = trips.filter(P.flag(P.adc(cfg)) & F.col("driver_id").isNotNull())
+    return cancelled.groupBy("driver_id").agg(F.max(P.flag(P.afternoon(cfg))).alias(BY_AFTERNOON_CANCELLER))
+
+
+def with_cohorts(trips: DataFrame, drivers: DataFrame | None = None, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Trips with a flag for each driver cohort, from one join.
 
     Written once, they spare every later cohort report its own join: the functions below use the flags where they exist.
+    ``drivers`` are the :func:`cohort_drivers` of the trips, if they are already written: their size is then known before
+    the join is planned, and a small set reaches the trips without a shuffle of them.
     """
-    cancelled = trips.filter(P.flag(P.adc(cfg)) & F.col("driver_id").isNotNull())
-    drivers = cancelled.groupBy("driver_id").agg(F.max(P.flag(P.afternoon(cfg))).alias(BY_AFTERNOON_CANCELLER))
-    known = trips.filter(F.col("driver_id").isNotNull()).join(_shuffled_apart(drivers), "driver_id", "left").select(
+    drivers = _shuffled_apart(cohort_drivers(trips, cfg)) if drivers is None else drivers
+    known = trips.filter(F.col("driver_id").isNotNull()).join(drivers, "driver_id", "left").select(
         *trips.columns, F.col(BY_AFTERNOON_CANCELLER).isNotNull().alias(BY_CANCELLER),
         F.coalesce(BY_AFTERNOON_CANCELLER, F.lit(False)).alias(BY_AFTERNOON_CANCELLER),
     )

@@ -3,7 +3,7 @@
 The distinct bookings are written once with their number of copies; trips, the
 quarantine and the audit all start from them, so the whole-row de-duplication is
 paid once, and every report starts from a short, fault-tolerant lineage. What several
-reports need is also written once: the driver cohort of each trip, and the daily series
+reports need is also written once: the drivers of the cohorts, the cohorts of each trip, and the daily series
 of which one report shows the days and another the means. Each report
 is written under its own name; the returned table counts each report's rows from
 its written files.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.operators.cleaning import audit_counted, clean_rows, counted_bookings, rejected_rows
-from cabwise.operators.cohorts import daily_series, series_means, with_cohorts
+from cabwise.operators.cohorts import cohort_drivers, daily_series, series_means, with_cohorts
 from cabwise.plans.reports import SERIES_REPORTS, STUDY_REPORTS, daily_values
 from cabwise.sources.tables import read_bookings
 from cabwise.storage import new_run_dir
@@ -35,29 +35,27 @@ def run_report_suite(spark: SparkSession, raw: DataFrame, output_dir: str) -> Da
 
     Returns one row per report: ``report`` and its ``row_count``.
     """
-    distinct_path, trips_path = os.path.join(output_dir, "distinct_bookings"), os.path.join(output_dir, "trips")
-    counted_bookings(raw).write.mode("overwrite").parquet(distinct_path)
-    distinct = spark.read.parquet(distinct_path)
-    clean_rows(distinct).write.mode("overwrite").parquet(trips_path)
-    trips = spark.read.parquet(trips_path)
-    audit_counted(distinct).write.mode("overwrite").parquet(os.path.join(output_dir, "cleaning_audit"))
-    rejected_rows(distinct).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
 
     def written(table: DataFrame, name: str) -> DataFrame:
         path = os.path.join(output_dir, name)
-        table.write.mode("overwrite").parquet(path)
+        # The rows lie in no order after the de-duplication, which the default codec hardly makes smaller.
+        table.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
-    marked = written(with_cohorts(trips.select(*COHORT_TRIP_COLUMNS)), "cohort_trips")
+    distinct = written(counted_bookings(raw), "distinct_bookings")
+    trips = written(clean_rows(distinct), "trips")
+    written(audit_counted(distinct), "cleaning_audit")
+    written(rejected_rows(distinct), "quarantine")
+
+    drivers = written(cohort_drivers(trips), "cohort_drivers")
+    marked = written(with_cohorts(trips.select(*COHORT_TRIP_COLUMNS), drivers), "cohort_trips")
     reports = {name: report(marked if name in COHORT_REPORTS else trips) for name, report in STUDY_REPORTS.items()}
     for (days, means), fulfilled in SERIES_REPORTS.items():
         series = written(daily_series(marked, fulfilled), f"{days}_series")
         reports |= {days: daily_values(series), means: series_means(series)}
     counts = []
     for name, report in reports.items():
-        path = os.path.join(output_dir, name)
-        report.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        counts.append(written(report, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"))
     result = counts[0]
     for more in counts[1:]:
