@@ -7,11 +7,13 @@ length form a bucket; a training step takes its batch from one bucket.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,61 +27,104 @@ from cabwise.llm.slices import text_slices
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary, ids_crc32 long, nth long"
 #: Bytes of text tokenized at once, and words whose ids a task remembers.
 SLICE_BYTES, MOST_WORDS = 4_000_000, 400_000
-#: Words of printable ASCII and the letters up to U+00FF, and the units that the vocabulary cuts them into once they are in
-#: lower case, before it merges their bytes.
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-UNITS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Lines whose word is not of printable ASCII and the letters up to U+00FF alone, or may hold a special token.
+ODD = re.compile("^(?=.*(?:[^\n!-~À-ÖØ-öø-ÿ]|<[|]))(.+)$", re.MULTILINE)
+#: Ends of lines, and the units that the vocabulary cuts all other words into once they are in lower case, before it merges
+#: their bytes.
+UNITS = re.compile("\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-zß-öø-ÿ0-9]+")
+#: How the vocabulary marks tokens that end a unit.
+END = "</w>"
+
+
+class TokenRuns(defaultdict):
+    """Numbers its keys in the order in which they are first asked for, and keeps the token ids of each."""
+
+    def __init__(self):
+        super().__init__(count().__next__)
+        self.ids, self.starts = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def numbers(self, keys: Iterable) -> tuple[np.ndarray, list]:
+        """The numbers of ``keys``, and those that are new: their ids must be added before they are looked up."""
+        known = len(self)
+        numbers = np.fromiter(map(self.__getitem__, keys), np.int64)
+        return numbers, list(islice(self, known, None))
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def in_a_row(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``numbers`` one after the other, and where those of each begin and the last end."""
+        starts = self.starts[numbers]
+        lengths = self.starts[numbers + 1] - starts
+        before = np.append(0, np.cumsum(lengths))
+        return self.ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])], before
 
 
-class WordIds(dict):
-    """Numbers the words it is asked for and keeps their token ids; ``b""`` stands for the end of a document.
+class WordIds:
+    """Token ids of texts, which remembers the words that it has met.
 
-    The vocabulary lets no token reach over white space, so a text's ids are those of its words in a row.
+    The vocabulary lets no token reach over white space, so a text's ids are those of its words in a row. A plain word's
+    ids are those of its units. All new units of many texts are merged at once; any other word goes through the tokenizer
+    by itself and counts as one unit.
     """
 
     def __init__(self, tokenizer, end_id: int):
-        super().__init__({b"": 0})
-        self.tokenizer, self.model, self.new = tokenizer, tokenizer.model, []
-        self.units: dict[str, tuple[int, ...]] = {}
-        self.ids, self.starts = np.array([end_id], "<u4"), np.array([0, 1])
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(word.decode("utf-8", "replace"))
-        return number
-
-    def _unit(self, unit: str) -> tuple[int, ...]:
-        if unit not in self.units:
-            written = unit if unit.isascii() else unit.encode().decode("latin-1").translate(CHARACTERS)
-            self.units[unit] = tuple([token.id for token in self.model.tokenize(written)])
-        return self.units[unit]
-
-    def _encoded(self, word: str) -> tuple[int, ...]:
-        """The word's ids. Plain words go past the tokenizer's normalization, which takes most of its time.
-
-        Words that are one unit share its ids, and tuples of numbers cost the garbage collector nothing.
-        """
-        if word.isascii() and word.isalpha():
-            return self._unit(word.lower())
-        if not PLAIN.fullmatch(word) or "<|" in word:
-            return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        return tuple(chain.from_iterable(map(self._unit, UNITS.findall(word.lower()))))
+        import tiktoken
+
+        self.tokenizer, self.end_id = tokenizer, end_id
+        byte_of = {character: byte for byte, character in CHARACTERS.items()}
+        # A zero byte stands for the mark of a word's end. Marked bytes have lower ids than all merges, so they form first.
+        entries = {
+            bytes(map(byte_of.__getitem__, name.removesuffix(END))) + b"\0" * name.endswith(END): i
+            for name, i in json.loads(tokenizer.to_str())["model"]["vocab"].items()
+            if not name.startswith("<|")
+        }
+        self.merges = tiktoken.Encoding("units", pat_str="[^\\x00]+\\x00", mergeable_ranks=entries, special_tokens={})
+        self.closes = np.zeros(max(entries.values()) + 1, bool)
+        self.closes[[i for name, i in entries.items() if name.endswith(b"\0")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Starts anew with the end of a document, ``b""``, and the end of a word's line."""
+        self.words, self.units = TokenRuns(), TokenRuns()
+        self.words.numbers([b""])
+        self.words.add(np.array([self.end_id], "<u4"), np.array([1]))
+        self.units.numbers(["\n"])
+        self.units.add(np.empty(0, "<u4"), np.array([0]))
+
+    def _add_units(self, units: list[str], odd: set[str]) -> None:
+        places = [i for i, unit in enumerate(units) if unit in odd] if odd else []
+        own = [self.tokenizer.encode(units[i], add_special_tokens=False).ids for i in places]
+        plain = [unit for unit in units if unit not in odd] if odd else units
+        ids = self.merges.encode_to_numpy("\0".join([*plain, ""])).astype("<u4")
+        ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
+        sizes = np.diff(ends)
+        if places:
+            before, lengths = np.array(places) - np.arange(len(places)), np.array([len(ids) for ids in own])
+            ids = np.insert(ids, np.repeat(ends[before], lengths), np.fromiter(chain.from_iterable(own), "<u4"))
+            sizes = np.insert(sizes, before, lengths)
+        self.units.add(ids, sizes)
+
+    def _add_words(self, words: list[bytes]) -> None:
+        found, parts = [], ODD.split(b"\n".join([*words, b""]).decode())
+        for i, part in enumerate(parts):
+            found += [part] if i % 2 else UNITS.findall(part.lower())
+        numbers, new = self.units.numbers(found)
+        if new:
+            self._add_units(new, set(parts[1::2]))
+        ids, before = self.units.in_a_row(numbers)
+        self.words.add(ids, np.diff(before[np.flatnonzero(numbers == 0)], prepend=0))
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by the end token, and where each text's ids begin."""
         words = [text.encode("utf-8", "replace").split() for text in texts]
         sizes = np.array([len(own) + 1 for own in words])
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable((*own, b"") for own in words)), np.int64)
-        if self.new:
-            found = list(map(self._encoded, self.new))
-            ends = self.starts[-1] + np.cumsum([len(ids) for ids in found])
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4")])
-            self.new = []
-        lengths = self.starts[numbers + 1] - self.starts[numbers]
-        before = np.append(0, np.cumsum(lengths))
-        places = np.repeat(self.starts[numbers] - before[:-1], lengths) + np.arange(before[-1])
-        return self.ids[places], before[np.append(0, np.cumsum(sizes))]
+        numbers, new = self.words.numbers(chain.from_iterable((*own, b"") for own in words))
+        if new:
+            self._add_words(new)
+        ids, before = self.words.in_a_row(numbers)
+        return ids, before[np.append(0, np.cumsum(sizes))]
 
 
 def binary_lengths(count: int, longest: int) -> list[int]:
@@ -94,11 +139,11 @@ def _pieces(vocabulary: str, longest: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary)
-        words, seen = WordIds(tokenizer, end_id), dict.fromkeys((1 << bit for bit in range(longest.bit_length())), 0)
+        words = WordIds(Tokenizer.from_str(vocabulary), end_id)
+        seen = dict.fromkeys((1 << bit for bit in range(longest.bit_length())), 0)
         for part in text_slices(batches, SLICE_BYTES):
-            if len(words) > MOST_WORDS:
-                words = WordIds(tokenizer, end_id)
+            if len(words.words) > MOST_WORDS:
+                words.forget()
             ids, begins = words.of([text or "" for text in part["text"].to_pylist()])
             rows = []
             for row, (begin, end) in enumerate(pairwise(begins.tolist())):

@@ -76,6 +76,13 @@ def test_known_words_are_no_work_for_the_garbage_collector():
     assert len(words.units) > 5 and not any(map(gc.is_tracked, words.units.values()))
 
 
+def test_plain_words_are_merged_together_without_the_tokenizer():
+    tokenizer, text = vocabulary("word_bpe_49k.json"), "One two's thr33 ünï, ONE x_1 ~~ DON'T"
+    words = WordIds(tokenizer, 1)
+    words.tokenizer = words.model = None
+    assert words.of([text])[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(3).integers(0, 2**32, 50_000))
     function = PerfectHash.of(keys)
