@@ -93,6 +93,10 @@ def _common(left: pd.Series, right: pd.Series) -> pd.Series:
     )
 
 
+def _apart(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([np.setxor1d(a, b, assume_unique=True) for a, b in zip(left, right, strict=True)])
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -103,8 +107,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     empty result.
 
     Documents with equal sets are first reduced to one. In each bucket all meet the bucket's most central document
-    first. What this leaves in different components then meets through its rarest shingles, so a large group of
-    copies costs about one comparison a document. All links are confirmed on the full sets.
+    first. What this leaves in different components then meets through rare changes that it shares against that
+    central document, so a large group of copies costs few comparisons a document, also if the text that all were
+    copied from is missing. All links are confirmed on the full sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     longs = ", ".join(f"{x} long" for x in PACKED)
@@ -132,20 +137,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signatures = saved(signatures, "signatures")
 
     pairs = met.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    near = (
+    pairs = (
         pairs.join(signatures.alias("x"), F.col("a") == F.col("x.node"))
         .join(signatures.alias("y"), F.col("b") == F.col("y.node"))
-        .where(_distance("x", "y") <= RADIUS).select("a", "b")
+        .select("a", "b", (_distance("x", "y") <= RADIUS).alias("near"))
     )
-    links = _confirmed(saved(near, "near"), docs, size, percent)
+    pairs = saved(pairs, "near")
+    links = _confirmed(pairs.where("near").select("a", "b"), docs, size, percent)
     components = connected_components(links)
 
     placed = met.join(components, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")
+        "key", "first", "node", F.coalesce("component", "node").alias("component")
     )
-    mixed_up = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = placed.join(mixed_up.where("low < high").select("key"), "key").select("node", "component").distinct()
-    more = _confirmed(_overlapping(docs, saved(open_, "open"), size, percent), docs, size, percent)
+    mixed_up = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+    ).where("low < high and n > 2")  # of two, one is the central document
+    open_ = placed.join(mixed_up.select("key"), "key").select("first", "node", "component").distinct()
+    others = _overlapping(docs, saved(open_, "open"), size, percent)
+    more = _confirmed(others.union(pairs.where("not near").select("a", "b")), docs, size, percent)
     if not more.isEmpty():
         components = connected_components(
             components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
@@ -176,26 +185,36 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
 
 def _overlapping(docs: DataFrame, open_: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs from different components whose sets may overlap enough, judged by their rarest shingles.
+    """Pairs from different components whose sets may overlap enough, judged by what sets them apart from ``first``.
 
-    With shingles in one order, rarest first, two similar sets share one near the start of both: behind the first
-    shared one there must still be room for the overlap that the similarity asks for. Documents that differ from their
-    group in many places start with shingles of their own and so meet nobody.
+    A document's changes are the shingles that only one of it and its central document has. Two similar sets of which
+    one is not similar to the central document have changes in common. With changes in one order, rarest first, they
+    share one near the start of both: from the first shared one on there must still be room for as many as the
+    similarity asks for. What all copies have in common is no change, so it brings none of them together.
     """
-    sets = _shingle_sets(docs, open_, size)
-    each = sets.select("node", F.explode("shingles").alias("shingle"))
-    # Shingles of one document only come first in the order; they are never looked at again, only counted by the rest.
-    rarity = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    onward = Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle"))
-    ordered = each.join(rarity, "shingle").withColumn("room", F.row_number().over(onward))
-    start = ordered.join(sets.select("node", F.size("shingles").alias("size")), "node").where(
-        F.lit(100) * F.col("room") >= F.lit(percent) * F.col("size")
+    sets = _shingle_sets(docs, open_.select("node").distinct(), size)
+    apart = F.pandas_udf(_apart, "array<long>")(F.col("shingles"), F.col("central"))
+    changed = (
+        open_.where("node <> first").join(sets, "node")
+        .join(sets.select(F.col("node").alias("first"), F.col("shingles").alias("central")), "first")
+        .select("first", "node", "component", F.size("shingles").alias("size"), apart.alias("changes"))
+    )
+    changed = saved(changed, "changes")
+    each = changed.select("first", "node", F.explode("changes").alias("shingle"))
+    # Changes of one document only come first in the order; they are never looked at again, only counted by the rest.
+    rarity = each.groupBy("first", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    onward = Window.partitionBy("first", "node").orderBy(F.desc("times"), F.desc("shingle"))
+    ordered = each.join(rarity, ["first", "shingle"]).withColumn("room", F.row_number().over(onward))
+    # Similar sets are at most so many shingles apart: (100 - percent) / (100 + percent) of their sizes together.
+    start = ordered.join(changed.withColumn("changes", F.size("changes")), ["first", "node"]).where(
+        F.lit(percent) * (F.col("changes") - F.col("room")) <= F.lit(100 - percent) * F.col("size")
     )
-    start = saved(start.join(open_, "node").select("shingle", "node", "component", "size", "room"), "rare-shingles")
+    start = saved(start.select("first", "shingle", "node", "component", "size", "changes", "room"), "rare-changes")
     x, y = start.alias("x"), start.alias("y")
-    room = F.least("x.room", "y.room")
-    enough = F.lit(100 + percent) * room >= F.lit(percent) * (F.col("x.size") + F.col("y.size"))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough)
+    left = F.col("x.changes") + F.col("y.changes") - 2 * F.least("x.room", "y.room")
+    enough = F.lit(100 + percent) * left <= F.lit(100 - percent) * (F.col("x.size") + F.col("y.size"))
+    same = (F.col("x.first") == F.col("y.first")) & (F.col("x.shingle") == F.col("y.shingle"))
+    met = x.join(y, same & (F.col("x.component") < F.col("y.component")) & enough)
     return saved(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "overlapping")
 
 

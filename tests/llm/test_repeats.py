@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from cabwise.llm import near_duplicates as near
 from cabwise.llm import repeats
 from cabwise.llm.fm_index import FMIndex
 from cabwise.llm.near_duplicates import near_duplicates
 from cabwise.llm.repeated_bytes import remove_repeated_bytes
 from cabwise.llm.repeated_passages import remove_repeated_passages
-from tests.llm.rows import SCHEMA, documents
+from tests.llm.rows import SCHEMA, documents, prose, word
 
 ROWS = documents()
 
@@ -90,6 +92,25 @@ def test_near_duplicate_groups_as_by_brute_force(spark):
     _same(near_duplicates(spark.createDataFrame(ROWS, SCHEMA), size=4), _groups(ROWS, 4, 80))
 
 
+def test_copies_of_a_missing_text_do_not_all_meet_each_other(spark, monkeypatch):
+    rng, compared, confirmed = random.Random(8), [], near._confirmed
+    base = prose(rng, 150).split(" ")
+    rows = []
+    for i in range(150):
+        changed = list(base)
+        for at in rng.sample(range(150), 3):
+            changed[at] = word(rng) + "k"
+        rows.append((i, " ".join(changed)))
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(near, "_confirmed", counted)
+    _same(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")), _groups(rows, 5, 80))
+    assert sum(compared) < 150 * 149 / 2 / 4
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operation in (remove_repeated_passages, remove_repeated_bytes, near_duplicates):
