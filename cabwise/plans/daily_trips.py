@@ -39,7 +39,8 @@ class DailyTrips:
         return self.spark.read.schema(schema).parquet(os.path.join(self.path, name))
 
     def _append(self, rows: DataFrame, name: str, *partitions: str) -> None:
-        rows.write.mode("append").partitionBy(*partitions).parquet(os.path.join(self.path, name))
+        # The rows lie in no order after the de-duplication, which the default codec hardly makes smaller.
+        rows.write.mode("append").option("compression", "zstd").partitionBy(*partitions).parquet(os.path.join(self.path, name))
 
     def newest(self) -> DataFrame:
         """One row per stored day, with the generation that holds its trips; trips without a date form one more day."""

@@ -30,6 +30,7 @@ def test_corrections_replace_only_their_days(spark, scratch_dir):
     store_trips(table, raw)
     assert same(table.read(), clean_trips(raw)) and table.read().columns == clean_trips(raw).columns
     stored = files(table.path)
+    assert all(name.endswith(".zstd.parquet") for name in stored if "/trips/" in name)
 
     # Order 11 was rejected for its drop time and comes back; order 9, on the same day, now breaks a rule and leaves.
     feed = [(1, 11, at, None, None, "NULL", None), (2, 9, at, 4, None, None, None), (2, 9, at, 4, None, None, None), (3, 999, at, 4, None, None, None)]
